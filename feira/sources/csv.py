@@ -20,17 +20,35 @@ from feira.sources.sinks import overwrite_table
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Reader options shared by all raw files: a header line, double-quote quoting
-# with doubled inner quotes, and an empty unquoted field as NULL.
+# with doubled inner quotes, and an empty unquoted field as NULL while a
+# quoted empty field ("") stays an empty string.  The parser hands an
+# unquoted empty field over as ``nullValue``, so a sentinel that never occurs
+# in text keeps the two apart; white space around values is kept.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "mode": "FAILFAST",
 }
 
+# Writer options producing files the reader above reads back unchanged.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "escapeQuotes": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+    "timestampNTZFormat": TIMESTAMP_FORMAT,
+}
+
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
                    multi_line: bool = True) -> DataFrame:
@@ -55,6 +73,11 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True,
             .csv(path))
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed CSV (one file per partition) that the readers load unchanged."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
 def load_raw(spark: SparkSession, files: Mapping[str, str], dest_dir: str,
              schemas: Mapping[str, StructType] | None = None,
              multi_line: Mapping[str, bool] | None = None) -> dict[str, DataFrame]:
