@@ -106,6 +106,10 @@ def rollup_lines(fact: DataFrame) -> DataFrame:
             .distinct())
 
 
+CELL_MEASURES = ("rows", "customers", "orders", "days_sum", "days_n", "inventory", "freight",
+                 "value")
+
+
 def _cell_measures() -> list:
     return [
         F.count(F.lit(1)).alias("rows"),
@@ -159,15 +163,24 @@ def sales_rollup(fact: DataFrame, zero_filled: bool = False,
     frequencies without computing the others.
     """
     levels = [lv for lv in LEVELS if lv in levels]
-    lines = rollup_lines(fact)
-    cells = weekly_cells(lines, with_sellers="seller" in levels)
+    cells = weekly_cells(rollup_lines(fact), with_sellers="seller" in levels)
+    return rollup_from_cells(cells, zero_filled, levels, frequencies)
+
+
+def rollup_from_cells(cells: DataFrame, zero_filled: bool = False,
+                      levels: Sequence[str] = LEVELS,
+                      frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
+    """The rollup from week x category x seller cells (see :func:`weekly_cells`).
+
+    Cells hold sums and counts only, so they can be maintained incrementally
+    and merged; gap weeks, frequencies and grouping levels are derived here.
+    """
+    levels = [lv for lv in LEVELS if lv in levels]
     if "total" in levels or "category" in levels:
         cells = cells.unionByName(gap_cells(cells))
     expanded = expand_frequencies(cells, "week_end_date", frequencies=frequencies)
     sets = {"total": [], "category": ["category"], "seller": ["category", "seller"]}
-    measures = [F.sum(c).alias(c) for c in
-                ("rows", "customers", "orders", "days_sum", "days_n", "inventory",
-                 "freight", "value")]
+    measures = [F.sum(c).alias(c) for c in CELL_MEASURES]
     agg = grouping_sets_agg(expanded, ["period_end_date", "frequency"],
                             [sets[lv] for lv in levels], measures,
                             drop_null_groups=["seller"] if "seller" in levels else ())
