@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feira.plans import checks, dimensions, reviews, staging
 from feira.plans.checks import StagedModels
-from feira.session import job_folder
+from feira.session import job_folder, materialize_once
 from feira.sources.sinks import materialize, overwrite_table
 from feira.sources.tables import Sources
 
@@ -30,6 +30,14 @@ def _staged(src: Sources) -> StagedModels:
                         customers=staging.staged_customers(src.customers))
 
 
+def _staged_once(src: Sources) -> StagedModels:
+    """Staged models computed once each, for jobs that read them many times."""
+    staged = _staged(src)
+    return StagedModels(orders=materialize_once(staged.orders),
+                        reviews=materialize_once(staged.reviews),
+                        customers=materialize_once(staged.customers))
+
+
 def _fact(spark: SparkSession, staged: StagedModels) -> DataFrame:
     return reviews.order_review_fact(staged.orders, staged.reviews,
                                      dimensions.date_dimension(spark))
@@ -49,7 +57,7 @@ def run_review_models(spark: SparkSession, source_dir: str, target_dir: str,
     models: dict[str, DataFrame] = {}
     models["state_dimension"] = overwrite_table(dimensions.state_dimension(src.states),
                                                 f"{target}/state_dimension")
-    staged = _staged(src)
+    staged = _staged_once(src)
     staged = StagedModels(orders=materialize(staged.orders, "staged_orders"),
                           reviews=materialize(staged.reviews, "staged_reviews"),
                           customers=materialize(staged.customers, "staged_customers"))
@@ -187,7 +195,7 @@ def check_orphan_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_tests_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sixteen data tests with their status (reported, not raised)."""
-    staged = _staged(Sources(spark, source_dir))
+    staged = _staged_once(Sources(spark, source_dir))
     satisfaction = reviews.satisfaction_by_delay(_fact(spark, staged), staged.customers)
     return checks.review_tests_report(staged, satisfaction)
 

@@ -51,38 +51,34 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str,
     return df.groupBy(*keys, value).agg(w.cast("long").alias("_rows"))
 
 
-def lower_quantile_from_histogram(hist: DataFrame, keys: Sequence[str], value: str,
-                                  q: float, out: str) -> DataFrame:
-    """Exact quantile from a histogram: the value at position ceil(q n), ascending.
-
-    NULL values are left out of n; a key with no non-NULL value gets NULL.
-    The window runs over the histogram (distinct values per key), not the rows.
-    """
-    present = hist.where(F.col(value).isNotNull())
-    order = Window.partitionBy(*keys).orderBy(value)
-    whole = Window.partitionBy(*keys)
-    ranked = (present
-              .withColumn("_upto", F.sum("_rows").over(
-                  order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("_n", F.sum("_rows").over(whole))
-              .withColumn("_pos", F.ceil(F.col("_n") * F.lit(q)))
-              .withColumn("_pos", F.greatest(F.col("_pos"), F.lit(1)))
-              .where((F.col("_upto") >= F.col("_pos")) &
-                     (F.col("_upto") - F.col("_rows") < F.col("_pos"))))
-    return ranked.select(*keys, F.col(value).alias(out))
-
-
 def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, out: str,
                     count_out: str, weight: str | None = None) -> DataFrame:
-    """Row count and exact lower median (position ceil(n/2)) of ``value`` per key.
+    """Row count and exact lower median (position ceil(n/2)) of ``value`` per key."""
+    return exact_quantile_by(df, keys, value, 0.5, out, count_out, weight)
+
+
+def exact_quantile_by(df: DataFrame, keys: Sequence[str], value: str, q: float, out: str,
+                      count_out: str, weight: str | None = None) -> DataFrame:
+    """Row count and exact quantile (the value at position ceil(q n), ascending) per key.
 
     Suited to integral values with a bounded number of levels, such as day
-    counts; the work is a histogram aggregation plus a window over it.
+    counts: the rows are reduced to a histogram (partial aggregation before
+    the shuffle), a window over each key's histogram finds the middle value,
+    and one more aggregation returns a row per key.  NULL values count as
+    rows but not towards the median; a key without values gets NULL.
     """
     hist = value_histogram(df, keys, value, weight)
-    counts = hist.groupBy(*keys).agg(F.sum("_rows").cast("long").alias(count_out))
-    median = lower_quantile_from_histogram(hist, keys, value, 0.5, out)
-    return counts.join(median, list(keys), "left")
+    present = F.when(F.col(value).isNotNull(), F.col("_rows")).otherwise(F.lit(0))
+    upto = F.sum(present).over(Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first())
+                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    n = F.sum(present).over(Window.partitionBy(*keys))
+    ranked = (hist.withColumn("_upto", upto).withColumn("_n", n)
+              .withColumn("_pos", F.greatest(F.ceil(F.col("_n") * F.lit(q)), F.lit(1))))
+    hit = (F.col(value).isNotNull() & (F.col("_upto") >= F.col("_pos")) &
+           (F.col("_upto") - F.col("_rows") < F.col("_pos")))
+    return ranked.groupBy(*keys).agg(
+        F.sum("_rows").cast("long").alias(count_out),
+        F.max(F.when(hit, F.col(value))).alias(out))
 
 
 def approx_quantiles_by(df: DataFrame, keys: Sequence[str], value: str,

@@ -166,23 +166,25 @@ def delivered_orders_dropped(orders: DataFrame, items: DataFrame, payments: Data
                              products: DataFrame, categories: DataFrame) -> DataFrame:
     """Delivered orders missing from the sales fact, with the reason.
 
-    Each flag is an order-level semi-join result computed from a distinct
-    key set, so no line or payment is multiplied.
+    Lines are scanned once: each line is flagged by whether its product has
+    an English category, then reduced to one row per order.  Payments are
+    reduced to their distinct order ids.  No line or payment is multiplied.
     """
     candidates = (orders.where(F.col("order_status") == DELIVERED)
                   .select("order_id").where(F.col("order_id").isNotNull()).distinct())
-    with_lines = items.select("order_id").distinct().withColumn("has_lines", F.lit(True))
+    translated = (lookup_join(products.select("product_id", "product_category_name"),
+                              categories.select("product_category_name"),
+                              "product_category_name", "left_semi")
+                  .select("product_id", F.lit(True).alias("_translated")))
+    per_order = (items.select("order_id", "product_id")
+                 .join(translated, "product_id", "left")
+                 .groupBy("order_id")
+                 .agg(F.lit(True).alias("has_lines"),
+                      F.max(F.coalesce("_translated", F.lit(False))).alias("has_translated_line")))
     with_payments = (payments.select("order_id").distinct()
                      .withColumn("has_payments", F.lit(True)))
-    translated = lookup_join(products.select("product_id", "product_category_name"),
-                             categories.select("product_category_name"),
-                             "product_category_name", "left_semi").select("product_id")
-    with_translated = (items.select("order_id", "product_id").join(translated, "product_id")
-                       .select("order_id").distinct()
-                       .withColumn("has_translated_line", F.lit(True)))
-    flagged = (candidates.join(with_lines, "order_id", "left")
+    flagged = (candidates.join(per_order, "order_id", "left")
                .join(with_payments, "order_id", "left")
-               .join(with_translated, "order_id", "left")
                .select("order_id",
                        *[F.coalesce(F.col(c), F.lit(False)).alias(c)
                          for c in ("has_lines", "has_payments", "has_translated_line")]))

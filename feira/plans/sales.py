@@ -27,6 +27,7 @@ from feira.functions.labels import ALL
 from feira.functions.numbers import int_mean, money_sum, round_money
 from feira.operators.aggregates import grouping_sets_agg, top_keys, top_per_group
 from feira.operators.joins import lookup_join, semi_join
+from feira.session import materialize_once
 from feira.operators.timeseries import (date_spine, expand_frequencies, forward_fill,
                                         gap_keys, rolling_mean, series_span)
 
@@ -164,6 +165,10 @@ def sales_rollup(fact: DataFrame, zero_filled: bool = False,
     """
     levels = [lv for lv in LEVELS if lv in levels]
     cells = weekly_cells(rollup_lines(fact), with_sellers="seller" in levels)
+    if "total" in levels or "category" in levels:
+        # The cells feed the week spans, the gap anti-join and the union;
+        # computing them once keeps the fact joins from running three times.
+        cells = materialize_once(cells)
     return rollup_from_cells(cells, zero_filled, levels, frequencies)
 
 
@@ -215,9 +220,10 @@ def weekly_category_sales(fact: DataFrame) -> DataFrame:
 
 def category_week_spine(fact: DataFrame) -> DataFrame:
     """Each category's sales weeks from first to last, flagging weeks without a sale."""
-    per_week = (rollup_lines(fact)
-                .groupBy(F.col("product_category_name").alias("category"), "week_end_date")
-                .agg(F.count(F.lit(1)).alias("line_rows")))
+    per_week = materialize_once(
+        rollup_lines(fact)
+        .groupBy(F.col("product_category_name").alias("category"), "week_end_date")
+        .agg(F.count(F.lit(1)).alias("line_rows")))
     spine = date_spine(series_span(per_week, ["category"], "week_end_date"), ["category"],
                        "week_end_date")
     return (spine.join(per_week, ["category", "week_end_date"], "left")

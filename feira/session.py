@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins and
 # shuffle partition counts from runtime sizes and splits skewed join
@@ -74,3 +74,17 @@ def job_folder(spark: SparkSession, job: str, source_dir: str) -> str:
     """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
     return f"{storage_root(spark)}/feira/{job}-{tag}"
+
+
+def materialize_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan that would
+    otherwise each recompute it from the raw tables.  The data lands in the
+    shared checkpoint folder (never executor-local storage), so a lost
+    executor does not force the upstream joins to run again.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(f"{storage_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
