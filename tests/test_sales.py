@@ -37,3 +37,22 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
 def test_sorted_head(spark, sf001):
     assert_same_rows(jobs.sorted_head(spark, sf001), duck(sf001), sales_sql.SORTED_HEAD,
                      ordered=True)
+
+
+def test_delivery_quantiles_within_rank_error(spark, sf001):
+    got = {r.category: r for r in jobs.delivery_days_quantiles_by_category(spark, sf001).collect()}
+    con = duck(sf001)
+    groups = dict(con.execute(f"""
+        WITH {sales_sql._LINES}
+        SELECT category, list(delivery_time_in_days ORDER BY delivery_time_in_days)
+        FROM lines WHERE delivery_time_in_days IS NOT NULL GROUP BY 1""").fetchall())
+    assert set(got) == set(groups)
+    for category, values in groups.items():
+        r = got[category]
+        n = len(values)
+        assert r.lines == n
+        tol = max(1, n // 100)
+        for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            target = max(1, -(-int(q * n * 1000) // 1000))
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(positions) - tol <= target <= max(positions) + tol
