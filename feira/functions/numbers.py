@@ -52,3 +52,8 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """Plain share as a double; NULL when the denominator is 0 or NULL."""
     d = _col(denominator)
     return F.when(d != 0, _col(numerator).cast("double") / d.cast("double"))
+
+
+def item_total(price: ColumnOrName, freight: ColumnOrName) -> Column:
+    """Price plus freight of a line; NULL when either is NULL."""
+    return _col(price) + _col(freight)

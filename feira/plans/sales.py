@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feira.functions import dates
 from feira.functions.labels import ALL
-from feira.functions.numbers import int_mean, money_sum, round_money
+from feira.functions.numbers import int_mean, item_total, money_sum, round_money
 from feira.operators.aggregates import grouping_sets_agg, top_keys, top_per_group
 from feira.operators.joins import lookup_join, semi_join
 from feira.session import materialize_once
@@ -95,7 +95,7 @@ def sales_fact(orders: DataFrame, items: DataFrame, payments: DataFrame,
         dates.sales_week_end(purchase_day).alias("week_end_date"),
         dates.month_end(purchase_day).alias("month_end_date"),
         "order_item_id", "seller_id", "price", "freight_value",
-        (F.col("price") + F.col("freight_value")).alias("total_price"),
+        item_total("price", "freight_value").alias("total_price"),
         "product_category_name", "payment_sequential", "payment_type", "payment_value")
 
 
@@ -239,6 +239,20 @@ def category_monthly_sales_seller_level(fact: DataFrame) -> DataFrame:
                          "item_inventory", "total_value")
 
 
+def slice_rollup(rollup: DataFrame, frequency: str | None = None, category: str | None = None,
+                 seller: str | None = None, exclude_category: str | None = None,
+                 exclude_seller: str | None = None) -> DataFrame:
+    """Pick one level of a rollup by equality and inequality on its labels."""
+    cond = F.lit(True)
+    for col, value in (("frequency", frequency), ("category", category), ("seller", seller)):
+        if value is not None:
+            cond = cond & (F.col(col) == value)
+    for col, value in (("category", exclude_category), ("seller", exclude_seller)):
+        if value is not None:
+            cond = cond & (F.col(col) != value)
+    return rollup.where(cond)
+
+
 def sorted_head(rollup: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rollup rows in key order, for inspection."""
     return rollup.orderBy(*ROLLUP_KEYS).limit(n)

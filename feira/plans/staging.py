@@ -32,6 +32,15 @@ STAGED_CUSTOMER_COLUMNS = [
 ]
 
 
+def safe_cast(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns, giving NULL where a value does not convert.
+
+    ``try_cast`` never throws, whatever the session's ANSI setting.
+    """
+    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
+                       for c in df.columns])
+
+
 def with_purchase_date(orders: DataFrame) -> DataFrame:
     """Orders with ``order_purchase_date`` added, in staged column order."""
     return orders.withColumn("order_purchase_date",

@@ -73,6 +73,15 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True,
             .csv(path))
 
 
+def read_seed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Load a small UTF-8 lookup file (the state seed by default), header skipped.
+
+    Seeds are tiny and fixed in size, so joins broadcast them behind the
+    usual size check.
+    """
+    return read_csv_typed(spark, path, schema or RAW_SCHEMAS["states"], multi_line=False)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV (one file per partition) that the readers load unchanged."""
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
