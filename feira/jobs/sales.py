@@ -103,6 +103,10 @@ def delivery_days_quantiles_by_category(spark: SparkSession, source_dir: str) ->
     return plan.delivery_days_quantiles_by_category(_fact(Sources(spark, source_dir)))
 
 
+def delivery_days_exact_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return plan.delivery_days_exact_quantiles_by_category(_fact(Sources(spark, source_dir)))
+
+
 def main(argv: list[str]) -> None:
     from feira.session import build_session
     kind, source, target = argv

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,31 +55,35 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str,
 def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, out: str,
                     count_out: str, weight: str | None = None) -> DataFrame:
     """Row count and exact lower median (position ceil(n/2)) of ``value`` per key."""
-    return exact_quantile_by(df, keys, value, 0.5, out, count_out, weight)
+    return exact_quantiles_by(df, keys, value, [0.5], [out], count_out, weight)
 
 
-def exact_quantile_by(df: DataFrame, keys: Sequence[str], value: str, q: float, out: str,
-                      count_out: str, weight: str | None = None) -> DataFrame:
-    """Row count and exact quantile (the value at position ceil(q n), ascending) per key.
+def exact_quantiles_by(df: DataFrame, keys: Sequence[str], value: str,
+                       quantiles: Sequence[float], outs: Sequence[str], count_out: str,
+                       weight: str | None = None) -> DataFrame:
+    """Row count and exact quantiles per key: the value at position ceil(q n), ascending.
 
     Suited to integral values with a bounded number of levels, such as day
     counts: the rows are reduced to a histogram (partial aggregation before
-    the shuffle), a window over each key's histogram finds the middle value,
-    and one more aggregation returns a row per key.  NULL values count as
-    rows but not towards the median; a key without values gets NULL.
+    the shuffle), one window over each key's histogram gives running counts,
+    and one more aggregation picks every quantile.  Positions are computed in
+    decimal arithmetic, so ceil(0.1 x 30) is 3.  NULL values count as rows
+    but not towards the quantiles; a key without values gets NULLs.
     """
     hist = value_histogram(df, keys, value, weight)
     present = F.when(F.col(value).isNotNull(), F.col("_rows")).otherwise(F.lit(0))
     upto = F.sum(present).over(Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first())
                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     n = F.sum(present).over(Window.partitionBy(*keys))
-    ranked = (hist.withColumn("_upto", upto).withColumn("_n", n)
-              .withColumn("_pos", F.greatest(F.ceil(F.col("_n") * F.lit(q)), F.lit(1))))
-    hit = (F.col(value).isNotNull() & (F.col("_upto") >= F.col("_pos")) &
-           (F.col("_upto") - F.col("_rows") < F.col("_pos")))
-    return ranked.groupBy(*keys).agg(
-        F.sum("_rows").cast("long").alias(count_out),
-        F.max(F.when(hit, F.col(value))).alias(out))
+    ranked = hist.withColumn("_upto", upto).withColumn("_n", n)
+    picks = []
+    for q, name in zip(quantiles, outs):
+        pos = F.greatest(F.ceil(F.col("_n").cast("decimal(20,0)")
+                                * F.lit(Decimal(str(q))).cast("decimal(10,8)")), F.lit(1))
+        hit = (F.col(value).isNotNull() & (F.col("_upto") >= pos) &
+               (F.col("_upto") - F.col("_rows") < pos))
+        picks.append(F.max(F.when(hit, F.col(value))).alias(name))
+    return ranked.groupBy(*keys).agg(F.sum("_rows").cast("long").alias(count_out), *picks)
 
 
 def approx_quantiles_by(df: DataFrame, keys: Sequence[str], value: str,

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from feira.functions import dates
 from feira.functions.labels import ALL
 from feira.functions.numbers import int_mean, item_total, money_sum, round_money
-from feira.operators.aggregates import grouping_sets_agg, top_keys, top_per_group
+from feira.operators.aggregates import (exact_quantiles_by, grouping_sets_agg, top_keys,
+                                        top_per_group)
 from feira.operators.joins import lookup_join, semi_join
 from feira.session import materialize_once
 from feira.operators.timeseries import (date_spine, expand_frequencies, forward_fill,
@@ -333,3 +334,19 @@ def delivery_days_quantiles_by_category(fact: DataFrame, accuracy: int = 10000)
     return agg.select("category", "lines",
                       *[F.col("_q")[i].cast("int").alias(c)
                         for i, c in enumerate(("p10", "p50", "p90"))])
+
+
+def delivery_days_exact_quantiles_by_category(fact: DataFrame) -> DataFrame:
+    """Exact 10th, 50th and 90th percentile of delivery days per category.
+
+    Same rows as :func:`delivery_days_quantiles_by_category`; each quantile
+    is the value at position ceil(q n), found from a per-category histogram
+    of day values, so no category's lines are sorted together.
+    """
+    lines = rollup_lines(fact).where(F.col("delivery_time_in_days").isNotNull())
+    keyed = lines.select(F.col("product_category_name").alias("category"),
+                         "delivery_time_in_days")
+    out = exact_quantiles_by(keyed, ["category"], "delivery_time_in_days", [0.1, 0.5, 0.9],
+                             ["p10", "p50", "p90"], "lines")
+    return out.select("category", "lines", *[F.col(c).cast("int").alias(c)
+                                             for c in ("p10", "p50", "p90")])

@@ -203,3 +203,17 @@ SELECT last_day(l.week_end_date) AS month_end_date, s.seller_state,
 FROM lines l JOIN sellers s ON s.seller_id = l.seller_id
 GROUP BY ALL
 """
+
+DELIVERY_DAYS_EXACT_QUANTILES_BY_CATEGORY = f"""
+WITH {_LINES},
+g AS (
+    SELECT category, list(delivery_time_in_days ORDER BY delivery_time_in_days) AS v,
+           count(*) AS n
+    FROM lines WHERE delivery_time_in_days IS NOT NULL GROUP BY 1
+)
+SELECT category, n AS lines,
+       v[CAST(greatest(1, ceil(n * 0.1)) AS BIGINT)] AS p10,
+       v[CAST(greatest(1, ceil(n * 0.5)) AS BIGINT)] AS p50,
+       v[CAST(greatest(1, ceil(n * 0.9)) AS BIGINT)] AS p90
+FROM g
+"""

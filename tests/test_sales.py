@@ -21,6 +21,8 @@ CASES = [
     ("weekly_rolling_value", sales_sql.WEEKLY_ROLLING_VALUE),
     ("top_sellers_by_month", sales_sql.TOP_SELLERS_BY_MONTH),
     ("sales_by_seller_state", sales_sql.SALES_BY_SELLER_STATE),
+    ("delivery_days_exact_quantiles_by_category",
+     sales_sql.DELIVERY_DAYS_EXACT_QUANTILES_BY_CATEGORY),
 ]
 
 
