@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profiles and operational analyses.
+"""Restated SQL (DuckDB dialect) for the profiles and operational analyses.
 
 Self-contained queries over the raw tables registered as views under their
 own names, used to test the Spark plans.  They join row by row where the

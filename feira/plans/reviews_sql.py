@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for staging, the review models and their data tests.
+"""Restated SQL (DuckDB dialect) for staging, the review models and their data tests.
 
 Self-contained queries over the raw tables registered as views under their
 own names, used to test the Spark plans.  Staging picks one row per key with

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales datasets, used to test the Spark plans.
+"""Restated SQL (DuckDB dialect) for the sales datasets, used to test the Spark plans.
 
 Each constant is a self-contained query over the raw tables registered as
 views under their own names.  They restate each dataset's definition in the

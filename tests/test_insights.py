@@ -1,4 +1,4 @@
-"""Profiles and operational analyses against their reference SQL."""
+"""Profiles and operational analyses against their restated SQL."""
 
 from __future__ import annotations
 
@@ -32,12 +32,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, query):
+def test_matches_restated_sql(spark, sf001, name, query):
     assert_same_rows(getattr(jobs, name)(spark, sf001), duck(sf001), query)
 
 
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, query):
+def test_matches_restated_sql_on_odd_rows(spark, odd, name, query):
     assert_same_rows(getattr(jobs, name)(spark, odd), duck(odd), query)
 
 

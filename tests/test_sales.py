@@ -1,4 +1,4 @@
-"""Sales fact and rollups against their reference SQL, on sample and odd tables."""
+"""Sales fact and rollups against their restated SQL, on sample and odd tables."""
 
 from __future__ import annotations
 
@@ -27,12 +27,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_restated_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), duck(sf001), sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES[:3], ids=[c[0] for c in CASES[:3]])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
+def test_matches_restated_sql_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd), duck(odd), sql)
 
 
