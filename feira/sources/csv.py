@@ -50,6 +50,13 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# Tables whose text can hold line breaks (free-text review comments).  Their
+# files must be parsed whole; every other table is read line by line, which
+# lets Spark split a large file across many tasks.  A quoted line break in a
+# table read line by line fails the load (FAILFAST) instead of splitting a row.
+MULTI_LINE_TABLES = frozenset({"order_reviews"})
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
                    multi_line: bool = True) -> DataFrame:
     """Read headed CSV with a declared schema; the header never becomes a row."""
@@ -93,13 +100,15 @@ def load_raw(spark: SparkSession, files: Mapping[str, str], dest_dir: str,
     """Load each named CSV file into its own Parquet table under ``dest_dir``.
 
     ``files`` maps table name to CSV path.  Schemas default to the declared
-    raw schemas; every table is written with a whole overwrite, so a rerun
-    after a stop gives the same tables.  Returns the stored tables by name.
+    raw schemas; only tables in :data:`MULTI_LINE_TABLES` (or marked in
+    ``multi_line``) are parsed as multi-line files.  Every table is written
+    with a whole overwrite, so a rerun after a stop gives the same tables.
+    Returns the stored tables by name.
     """
     schemas = {**RAW_SCHEMAS, **(schemas or {})}
     loaded = {}
     for name, path in files.items():
-        lines = True if multi_line is None else multi_line.get(name, True)
+        lines = (multi_line or {}).get(name, name in MULTI_LINE_TABLES)
         df = read_csv_typed(spark, path, schemas[name], multi_line=lines)
         loaded[name] = overwrite_table(df, f"{dest_dir.rstrip('/')}/{name}")
     return loaded
