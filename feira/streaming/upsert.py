@@ -2,11 +2,14 @@
 
 A streaming aggregation keeps, per key, the row chosen so far (in the state
 store, checkpointed).  In ``update`` mode each micro-batch emits only the
-keys it changed, each with its merged current row.  The sink appends those
-rows as one folder per batch id (``batch=<id>``), overwriting that folder on
-a replay, so a restart can neither lose nor double a batch.  The current
-table is the row of the latest batch per key; :func:`compact` writes that
-snapshot as a plain table.
+keys it changed, each with its merged current row.  The sink writes those
+rows as one folder per batch id (``log/batch=<id>``), overwriting that folder
+on a replay, so a restart can neither lose nor double a batch.  The current
+table is the row of the latest batch per key.
+
+:func:`compact` writes the current table as a snapshot (``snapshot/upto=<id>``);
+readers then take the latest complete snapshot plus only the batch folders
+after it, which partition pruning skips without listing their files.
 
 No watermark is used: rows are never dropped for lateness, so the state
 holds one row per key.  The RocksDB state store keeps it on executor disks.
@@ -17,12 +20,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feira.operators.dedupe import first_per_key
-from feira.sources.sinks import overwrite_table
 
 BATCH = "batch"
+LOG = "log"
+SNAPSHOT = "snapshot"
 
 
 def chosen_per_key(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -36,11 +41,11 @@ def chosen_per_key(stream: DataFrame, keys: Sequence[str], order_by: Sequence[st
 
 
 def batch_folder_sink(target: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch to ``<target>/batch=<id>``."""
+    """``foreachBatch`` function writing each batch to ``<target>/log/batch=<id>``."""
     base = target.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{base}/{LOG}/{BATCH}={batch_id}")
 
     return write
 
@@ -57,13 +62,63 @@ def start_upsert(changes: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def latest_snapshot(spark: SparkSession, target: str) -> int | None:
+    """Batch id covered by the newest complete snapshot, if any."""
+    fs, root = _fs(spark, f"{target.rstrip('/')}/{SNAPSHOT}")
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def _versions(spark: SparkSession, target: str) -> DataFrame | None:
+    """Snapshot rows plus change-log rows after it, each with its batch id."""
+    base = target.rstrip("/")
+    upto = latest_snapshot(spark, base)
+    fs, log_root = _fs(spark, f"{base}/{LOG}")
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{base}/{SNAPSHOT}/upto={upto}"))
+    if fs.exists(log_root):
+        log = spark.read.parquet(f"{base}/{LOG}")
+        parts.append(log if upto is None else log.where(F.col(BATCH) > upto))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_current(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
     """The current table: for each key, its row from the latest batch that wrote it."""
-    log = spark.read.parquet(target)
-    return first_per_key(log, keys, [BATCH], descending=True).drop(BATCH)
+    versions = _versions(spark, target)
+    if versions is None:
+        raise FileNotFoundError(f"no upserted rows under {target}")
+    return first_per_key(versions, keys, [BATCH], descending=True).drop(BATCH)
 
 
-def compact(spark: SparkSession, target: str, keys: Sequence[str], snapshot: str) -> DataFrame:
-    """Write the current table as a plain snapshot table and return it."""
-    return overwrite_table(read_current(spark, target, keys), snapshot)
+def compact(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
+    """Write the current rows as a snapshot covering every batch so far; return them.
 
+    Later reads start from this snapshot and skip the batch folders it covers.
+    """
+    versions = _versions(spark, target)
+    if versions is None:
+        raise FileNotFoundError(f"no upserted rows under {target}")
+    current = first_per_key(versions, keys, [BATCH], descending=True)
+    upto = current.agg(F.max(BATCH)).first()[0]
+    path = f"{target.rstrip('/')}/{SNAPSHOT}/upto={upto}"
+    current.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).drop(BATCH)

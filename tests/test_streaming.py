@@ -67,3 +67,23 @@ def test_orders_upsert_keeps_newest_version(spark):
         run_to_end(streams.start_orders_upsert(stream, f"{run}/out", f"{run}/ck"))
     rows = upsert.read_current(spark, f"{run}/out", ["order_id"]).collect()
     assert [(r.order_id, r.order_status) for r in rows] == [("o1", "delivered")]
+
+
+def test_compaction_then_more_arrivals(spark):
+    run = tempfile.mkdtemp(prefix="run-")
+    # Made-up reviews arriving in three files, with a compaction after the second.
+    arrivals = [[("r1", "o1", "5", None, None, ts(2), ts(3))],
+                [("r2", "o2", "4", None, None, ts(2), ts(3))],
+                [("r1", "o1", "1", None, None, ts(6), ts(7))]]
+    for i, rows in enumerate(arrivals):
+        _arrive(spark, run, "order_reviews", rows)
+        stream = file_stream(spark, f"{run}/in/order_reviews", "order_reviews",
+                             files_per_trigger=1)
+        run_to_end(streams.start_reviews_staging(stream, f"{run}/out", f"{run}/ck"))
+        if i == 1:
+            compacted = upsert.compact(spark, f"{run}/out", streams.REVIEW_KEYS)
+            assert compacted.count() == 2
+            assert upsert.latest_snapshot(spark, f"{run}/out") is not None
+    got = {r.review_id: r.review_score for r in
+           upsert.read_current(spark, f"{run}/out", streams.REVIEW_KEYS).collect()}
+    assert got == {"r1": 1, "r2": 4}
