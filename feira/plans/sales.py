@@ -68,36 +68,68 @@ def translated_products(products: DataFrame, categories: DataFrame) -> DataFrame
                     .alias("product_category_name")))
 
 
-def sales_fact(orders: DataFrame, items: DataFrame, payments: DataFrame,
-               products: DataFrame, categories: DataFrame,
-               status: str = DELIVERED) -> DataFrame:
-    """Delivered order x line x payment rows with calendar fields and English category.
-
-    Only orders whose status equals ``status`` exactly are kept.  All joins
-    are inner equi-joins, so lines without a translated product, orders
-    without lines and orders without payments drop out.
-    """
-    delivered = orders.where(F.col("order_status") == status).select(
+def delivered_orders(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Orders whose status equals ``status`` exactly, with the fact's order columns."""
+    return orders.where(F.col("order_status") == status).select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date")
-    lines = lookup_join(
+
+
+def translated_lines(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Order lines with the English category; lines of untranslated products drop."""
+    return lookup_join(
         items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                      "freight_value"),
         translated_products(products, categories), "product_id")
-    paid = payments.select("order_id", "payment_sequential", "payment_type", "payment_value")
-    joined = delivered.join(lines, "order_id").join(paid, "order_id")
+
+
+def _with_calendar(joined: DataFrame) -> DataFrame:
     purchase_day = dates.to_day("order_purchase_timestamp")
     return joined.select(
-        "order_id", "product_id", "customer_id", "order_status", "order_purchase_timestamp",
-        "order_delivered_customer_date",
+        "*",
         purchase_day.alias("order_purchase_date"),
         dates.delivery_days("order_purchase_timestamp", "order_delivered_customer_date")
         .alias("delivery_time_in_days"),
         dates.sales_week_end(purchase_day).alias("week_end_date"),
         dates.month_end(purchase_day).alias("month_end_date"),
-        "order_item_id", "seller_id", "price", "freight_value",
-        item_total("price", "freight_value").alias("total_price"),
-        "product_category_name", "payment_sequential", "payment_type", "payment_value")
+        item_total("price", "freight_value").alias("total_price"))
+
+
+def sales_fact(orders: DataFrame, items: DataFrame, payments: DataFrame,
+               products: DataFrame, categories: DataFrame,
+               status: str = DELIVERED) -> DataFrame:
+    """Delivered order x line x payment rows with calendar fields and English category.
+
+    Only orders whose status equals ``status`` exactly are kept.  All joins
+    are inner equi-joins, so lines without a translated product, orders
+    without lines and orders without payments drop out.
+    """
+    paid = payments.select("order_id", "payment_sequential", "payment_type", "payment_value")
+    joined = (delivered_orders(orders, status)
+              .join(translated_lines(items, products, categories), "order_id")
+              .join(paid, "order_id"))
+    return _with_calendar(joined).select(*FACT_COLUMNS)
+
+
+def paid_delivered_orders(orders: DataFrame, payments: DataFrame,
+                          status: str = DELIVERED) -> DataFrame:
+    """Delivered orders that have at least one payment (a semi-join, no fan-out)."""
+    return delivered_orders(orders, status).join(payments.select("order_id"), "order_id",
+                                                 "left_semi")
+
+
+def lines_of_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Repeat-free sales lines from paid delivered orders and translated lines.
+
+    The same rows as :func:`rollup_lines` over the fact: payments only decide
+    which orders count, so the payment fan-out is never built.  Works on a
+    stream of lines against static orders as well.
+    """
+    joined = _with_calendar(orders.join(lines, "order_id"))
+    return (joined.select(*LINE_COLUMNS)
+            .where(F.col("week_end_date").isNotNull() &
+                   F.col("product_category_name").isNotNull())
+            .dropDuplicates())
 
 
 def rollup_lines(fact: DataFrame) -> DataFrame:
