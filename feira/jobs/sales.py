@@ -28,6 +28,12 @@ def _fact(src: Sources) -> DataFrame:
     return plan.sales_fact(src.orders, src.items, src.payments, src.products, src.categories)
 
 
+def _lines(src: Sources) -> DataFrame:
+    """Repeat-free sales lines straight from the raw tables (no payment fan-out)."""
+    return plan.lines_of_orders(plan.paid_delivered_orders(src.orders, src.payments),
+                                plan.translated_lines(src.items, src.products, src.categories))
+
+
 def run_sales_fact(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Build the delivered-sales fact from the raw tables and replace ``target``."""
     return overwrite_table(_fact(Sources(spark, source_dir)), target)
@@ -55,56 +61,56 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_rollup_zero_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     """The analysis variant of the rollup: missing measures count as zero."""
-    return plan.sales_rollup(_fact(Sources(spark, source_dir)), zero_filled=True)
+    return plan.rollup_from_lines(_lines(Sources(spark, source_dir)), zero_filled=True)
 
 
 def weekly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.weekly_category_sales(_fact(Sources(spark, source_dir)))
+    return plan.weekly_category_sales(_lines(Sources(spark, source_dir)))
 
 
 def category_week_spine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.category_week_spine(_fact(Sources(spark, source_dir)))
+    return plan.category_week_spine(_lines(Sources(spark, source_dir)))
 
 
 def category_monthly_sales_seller_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.category_monthly_sales_seller_level(_fact(Sources(spark, source_dir)))
+    return plan.category_monthly_sales_seller_level(_lines(Sources(spark, source_dir)))
 
 
 def sorted_head(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.sorted_head(plan.sales_rollup(_fact(Sources(spark, source_dir))))
+    return plan.sorted_head(plan.rollup_from_lines(_lines(Sources(spark, source_dir))))
 
 
 def category_share_of_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.category_share_of_month(_fact(Sources(spark, source_dir)))
+    return plan.category_share_of_month(_lines(Sources(spark, source_dir)))
 
 
 def top_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.top_category_trend(_fact(Sources(spark, source_dir)))
+    return plan.top_category_trend(_lines(Sources(spark, source_dir)))
 
 
 def monthly_forward_filled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.monthly_forward_filled(_fact(Sources(spark, source_dir)))
+    return plan.monthly_forward_filled(_lines(Sources(spark, source_dir)))
 
 
 def weekly_rolling_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.weekly_rolling_value(_fact(Sources(spark, source_dir)))
+    return plan.weekly_rolling_value(_lines(Sources(spark, source_dir)))
 
 
 def top_sellers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.top_sellers_by_month(_fact(Sources(spark, source_dir)))
+    return plan.top_sellers_by_month(_lines(Sources(spark, source_dir)))
 
 
 def sales_by_seller_state(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return plan.sales_by_seller_state(_fact(src), src.sellers)
+    return plan.sales_by_seller_state(_lines(src), src.sellers)
 
 
 def delivery_days_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.delivery_days_quantiles_by_category(_fact(Sources(spark, source_dir)))
+    return plan.delivery_days_quantiles_by_category(_lines(Sources(spark, source_dir)))
 
 
 def delivery_days_exact_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.delivery_days_exact_quantiles_by_category(_fact(Sources(spark, source_dir)))
+    return plan.delivery_days_exact_quantiles_by_category(_lines(Sources(spark, source_dir)))
 
 
 def main(argv: list[str]) -> None:

@@ -8,11 +8,15 @@ per category and seller.
 Scale plan.  The fact joins lines to translated products first (lines are
 narrow, untranslated lines drop out before the big shuffle), then orders,
 lines and payments on ``order_id`` so those three share one hash
-partitioning.  The rollup first reduces the repeat-free lines to one row per
-week, category and seller with sums and counts (partial aggregation before
-the shuffle absorbs hot sellers), and does gap filling, frequency expansion
-and grouping sets on that much smaller table.  Means are computed from sums
-and counts at the very end, never as means of means.
+partitioning, and the rollup's repeat removal (which includes ``order_id``)
+reuses it without another shuffle.  Queries built straight from the raw
+tables use repeat-free lines (:func:`lines_of_orders`): payments only decide
+which orders count, so they are a semi-join and the fan-out is never built.
+The rollup reduces lines to one row per week, category and seller with sums
+and counts (partial aggregation before the shuffle absorbs hot sellers),
+materialises that table once, and does gap filling, frequency expansion and
+grouping sets on it.  Means are computed from sums and counts at the very
+end, never as means of means.
 """
 
 from __future__ import annotations
@@ -188,7 +192,7 @@ def gap_cells(cells: DataFrame) -> DataFrame:
 def sales_rollup(fact: DataFrame, zero_filled: bool = False,
                  levels: Sequence[str] = LEVELS,
                  frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
-    """Weekly and monthly sales measures per total, category and seller.
+    """Weekly and monthly sales measures per total, category and seller, from the fact.
 
     ``zero_filled`` gives the analysis variant: missing delivery days, line
     numbers, freight and value count as 0 (gap rows included), so sums are
@@ -196,11 +200,18 @@ def sales_rollup(fact: DataFrame, zero_filled: bool = False,
     ``frequencies`` restrict the output to some grouping levels and
     frequencies without computing the others.
     """
+    return rollup_from_lines(rollup_lines(fact), zero_filled, levels, frequencies)
+
+
+def rollup_from_lines(lines: DataFrame, zero_filled: bool = False,
+                      levels: Sequence[str] = LEVELS,
+                      frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
+    """The rollup from repeat-free sales lines (:func:`rollup_lines`, :func:`lines_of_orders`)."""
     levels = [lv for lv in LEVELS if lv in levels]
-    cells = weekly_cells(rollup_lines(fact), with_sellers="seller" in levels)
+    cells = weekly_cells(lines, with_sellers="seller" in levels)
     if "total" in levels or "category" in levels:
         # The cells feed the week spans, the gap anti-join and the union;
-        # computing them once keeps the fact joins from running three times.
+        # computing them once keeps the upstream joins from running three times.
         cells = materialize_once(cells)
     return rollup_from_cells(cells, zero_filled, levels, frequencies)
 
@@ -244,17 +255,17 @@ def rollup_from_cells(cells: DataFrame, zero_filled: bool = False,
         round_money(value).alias("total_value"))
 
 
-def weekly_category_sales(fact: DataFrame) -> DataFrame:
+def weekly_category_sales(lines: DataFrame) -> DataFrame:
     """Weekly value and order count per category, empty weeks of its span included."""
-    rollup = sales_rollup(fact, levels=("category",), frequencies=("WEEKLY",))
+    rollup = rollup_from_lines(lines, levels=("category",), frequencies=("WEEKLY",))
     return rollup.select(F.col("period_end_date").alias("week_end_date"), "category",
                          "number_of_orders", "total_value")
 
 
-def category_week_spine(fact: DataFrame) -> DataFrame:
+def category_week_spine(lines: DataFrame) -> DataFrame:
     """Each category's sales weeks from first to last, flagging weeks without a sale."""
     per_week = materialize_once(
-        rollup_lines(fact)
+        lines
         .groupBy(F.col("product_category_name").alias("category"), "week_end_date")
         .agg(F.count(F.lit(1)).alias("line_rows")))
     spine = date_spine(series_span(per_week, ["category"], "week_end_date"), ["category"],
@@ -265,9 +276,9 @@ def category_week_spine(fact: DataFrame) -> DataFrame:
             .withColumn("is_interpolated", F.col("line_rows") == 0))
 
 
-def category_monthly_sales_seller_level(fact: DataFrame) -> DataFrame:
+def category_monthly_sales_seller_level(lines: DataFrame) -> DataFrame:
     """Monthly value, line count and line-number sum per category and seller."""
-    rollup = sales_rollup(fact, levels=("seller",), frequencies=("MONTHLY",))
+    rollup = rollup_from_lines(lines, levels=("seller",), frequencies=("MONTHLY",))
     return rollup.select("period_end_date", "category", "seller", "number_of_orders",
                          "item_inventory", "total_value")
 
@@ -291,9 +302,9 @@ def sorted_head(rollup: DataFrame, n: int = 20) -> DataFrame:
     return rollup.orderBy(*ROLLUP_KEYS).limit(n)
 
 
-def category_share_of_month(fact: DataFrame) -> DataFrame:
+def category_share_of_month(lines: DataFrame) -> DataFrame:
     """Each category's share of the month's total value."""
-    rollup = sales_rollup(fact, levels=("total", "category"), frequencies=("MONTHLY",))
+    rollup = rollup_from_lines(lines, levels=("total", "category"), frequencies=("MONTHLY",))
     month = Window.partitionBy("period_end_date")
     total = F.max(F.when(F.col("category") == ALL, F.col("total_value"))).over(month)
     return (rollup.withColumn("_total", total)
@@ -303,9 +314,9 @@ def category_share_of_month(fact: DataFrame) -> DataFrame:
                     .alias("share")))
 
 
-def top_category_trend(fact: DataFrame, k: int = 20) -> DataFrame:
+def top_category_trend(lines: DataFrame, k: int = 20) -> DataFrame:
     """Monthly value series (zero-filled) of the ``k`` categories with the largest total."""
-    monthly = sales_rollup(fact, zero_filled=True, levels=("category",),
+    monthly = rollup_from_lines(lines, zero_filled=True, levels=("category",),
                            frequencies=("MONTHLY",))
     ranked = monthly.withColumn("_value", F.col("total_value").cast("decimal(38,2)"))
     best = top_keys(ranked, "category", "_value", k).select("category")
@@ -313,27 +324,27 @@ def top_category_trend(fact: DataFrame, k: int = 20) -> DataFrame:
                                                        "total_value")
 
 
-def monthly_forward_filled(fact: DataFrame) -> DataFrame:
+def monthly_forward_filled(lines: DataFrame) -> DataFrame:
     """Monthly value per category and overall, empty months carried forward."""
-    monthly = sales_rollup(fact, zero_filled=True, levels=("total", "category"),
+    monthly = rollup_from_lines(lines, zero_filled=True, levels=("total", "category"),
                            frequencies=("MONTHLY",))
     filled = forward_fill(monthly, ["frequency", "category", "seller"], "period_end_date",
                           "total_value", "total_value_filled")
     return filled.select(*ROLLUP_KEYS, "total_value", "total_value_filled")
 
 
-def weekly_rolling_value(fact: DataFrame, days: int = 22) -> DataFrame:
+def weekly_rolling_value(lines: DataFrame, days: int = 22) -> DataFrame:
     """Trailing four-week (22-day inclusive) mean of weekly value per category and overall."""
-    weekly = sales_rollup(fact, zero_filled=True, levels=("total", "category"),
+    weekly = rollup_from_lines(lines, zero_filled=True, levels=("total", "category"),
                           frequencies=("WEEKLY",))
     rolled = rolling_mean(weekly, ["frequency", "category", "seller"], "period_end_date",
                           "total_value", "total_value_rolled", days=days)
     return rolled.select(*ROLLUP_KEYS, "total_value", "total_value_rolled")
 
 
-def top_sellers_by_month(fact: DataFrame, k: int = 10) -> DataFrame:
+def top_sellers_by_month(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sellers with the largest value in each month (by sales-week month)."""
-    lines = rollup_lines(fact).where(F.col("seller_id").isNotNull())
+    lines = lines.where(F.col("seller_id").isNotNull())
     per_seller = (lines.groupBy(dates.month_end("week_end_date").alias("month_end_date"),
                                 "seller_id")
                   .agg(money_sum("total_price").alias("_value")))
@@ -343,9 +354,9 @@ def top_sellers_by_month(fact: DataFrame, k: int = 10) -> DataFrame:
                          "seller_id", round_money("_value").alias("total_value"))
 
 
-def sales_by_seller_state(fact: DataFrame, sellers: DataFrame) -> DataFrame:
+def sales_by_seller_state(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     """Monthly line count and value per seller state (unknown sellers drop)."""
-    per_seller = (rollup_lines(fact)
+    per_seller = (lines
                   .groupBy(dates.month_end("week_end_date").alias("month_end_date"),
                            "seller_id")
                   .agg(F.count(F.lit(1)).alias("_lines"),
@@ -356,9 +367,9 @@ def sales_by_seller_state(fact: DataFrame, sellers: DataFrame) -> DataFrame:
                  round_money(F.sum("_value")).alias("total_value")))
 
 
-def delivery_days_quantiles_by_category(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
+def delivery_days_quantiles_by_category(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of delivery days per category."""
-    lines = rollup_lines(fact).where(F.col("delivery_time_in_days").isNotNull())
+    lines = lines.where(F.col("delivery_time_in_days").isNotNull())
     keyed = lines.select(F.col("product_category_name").alias("category"),
                          "delivery_time_in_days")
     sketch = F.percentile_approx("delivery_time_in_days", [0.1, 0.5, 0.9], accuracy)
@@ -368,14 +379,14 @@ def delivery_days_quantiles_by_category(fact: DataFrame, accuracy: int = 10000)
                         for i, c in enumerate(("p10", "p50", "p90"))])
 
 
-def delivery_days_exact_quantiles_by_category(fact: DataFrame) -> DataFrame:
+def delivery_days_exact_quantiles_by_category(lines: DataFrame) -> DataFrame:
     """Exact 10th, 50th and 90th percentile of delivery days per category.
 
     Same rows as :func:`delivery_days_quantiles_by_category`; each quantile
     is the value at position ceil(q n), found from a per-category histogram
     of day values, so no category's lines are sorted together.
     """
-    lines = rollup_lines(fact).where(F.col("delivery_time_in_days").isNotNull())
+    lines = lines.where(F.col("delivery_time_in_days").isNotNull())
     keyed = lines.select(F.col("product_category_name").alias("category"),
                          "delivery_time_in_days")
     out = exact_quantiles_by(keyed, ["category"], "delivery_time_in_days", [0.1, 0.5, 0.9],

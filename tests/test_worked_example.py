@@ -138,7 +138,7 @@ def test_zero_filled_rollup(fact):
 
 def test_rolling_and_forward_fill(fact):
     rolled = {r.period_end_date: r.total_value_rolled for r in
-              sales.weekly_rolling_value(fact).where(F.col("category") == "toys").collect()}
+              sales.weekly_rolling_value(sales.rollup_lines(fact)).where(F.col("category") == "toys").collect()}
     assert [rolled[k] for k in sorted(rolled)] == [22.0, 11.0, 7.33, 11.0, 5.5, 13.75]
     weekly = sales.sales_rollup(fact, zero_filled=True, levels=("category",),
                                 frequencies=("WEEKLY",))
@@ -148,7 +148,7 @@ def test_rolling_and_forward_fill(fact):
 
 
 def test_category_spine(fact):
-    spine = sales.category_week_spine(fact).orderBy("week_end_date").collect()
+    spine = sales.category_week_spine(sales.rollup_lines(fact)).orderBy("week_end_date").collect()
     assert [r.is_interpolated for r in spine] == [False, True, True, False, True, False]
     assert {r.first_week for r in spine} == {d(3, 30)}
 
