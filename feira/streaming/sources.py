@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -30,3 +33,21 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Start stateful queries inside this block with ``partitions`` state partitions.
+
+    A streaming query fixes its number of state (shuffle) partitions in its
+    checkpoint when it first starts, so size it to the expected state, not to
+    the session's batch default: a few per core for small state, thousands
+    for state that spans the cluster.  The session setting is restored on exit.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
