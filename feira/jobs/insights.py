@@ -22,21 +22,25 @@ DESCRIBED_TABLES = ["order_items", "order_payments", "products"]
 
 
 def table_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and column counts of every raw table."""
     src = Sources(spark, source_dir)
     return profiling.table_shapes({name: src[name] for name in RAW_SCHEMAS})
 
 
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs per column of every raw table."""
     src = Sources(spark, source_dir)
     return profiling.union_all([profiling.null_counts(src[n], n) for n in RAW_SCHEMAS])
 
 
 def describe_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, standard deviation, min and max of the numeric columns."""
     src = Sources(spark, source_dir)
     return profiling.union_all([profiling.describe_numeric(src[n], n) for n in DESCRIBED_TABLES])
 
 
 def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequencies of the coded filter and label columns."""
     src = Sources(spark, source_dir)
     return profiling.union_all([profiling.value_counts(src[n], n, cols)
                                 for n, cols in CODED_COLUMNS.items()])
@@ -51,82 +55,98 @@ def _staged_customers(src: Sources) -> DataFrame:
 
 
 def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders and late share per seller."""
     src = Sources(spark, source_dir)
     return insights.seller_delivery_performance(src.items, _staged_orders(src))
 
 
 def order_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per purchase month and raw status."""
     return insights.order_status_by_month(_staged_orders(Sources(spark, source_dir)))
 
 
 def geolocation_zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct points and mean coordinates per zip prefix."""
     return insights.geolocation_zip_centroids(Sources(spark, source_dir).geolocation)
 
 
 def monthly_buyers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct buyers of delivered orders per month."""
     src = Sources(spark, source_dir)
     return insights.monthly_buyers_approx(_staged_orders(src), _staged_customers(src))
 
 
 def review_coverage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of delivered orders with a review per purchase month."""
     src = Sources(spark, source_dir)
     return insights.review_coverage_by_month(_staged_orders(src),
                                              staging.staged_reviews(src.reviews))
 
 
 def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight as a share of item price per customer state."""
     src = Sources(spark, source_dir)
     return insights.freight_share_by_state(src.items, src.orders, _staged_customers(src),
                                            src.states)
 
 
 def order_delivery_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered order: calendar periods, delivery and delay days, bucket."""
     return insights.order_delivery_timeline(_staged_orders(Sources(spark, source_dir)))
 
 
 def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments do not add up to their lines."""
     src = Sources(spark, source_dir)
     return insights.order_payment_reconciliation(src.items, src.payments)
 
 
 def delivered_orders_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders the sales fact loses, with the reason."""
     src = Sources(spark, source_dir)
     return insights.delivered_orders_dropped(src.orders, src.items, src.payments, src.products,
                                              src.categories)
 
 
 def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories without an English name, with their products and lines."""
     src = Sources(spark, source_dir)
     return insights.untranslated_categories(src.products, src.categories, src.items)
 
 
 def customers_unknown_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged state codes that match no state."""
     src = Sources(spark, source_dir)
     return insights.customers_unknown_state(_staged_customers(src), src.states)
 
 
 def late_delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery share per purchase month and state."""
     src = Sources(spark, source_dir)
     return insights.late_delivery_by_state(_staged_orders(src), _staged_customers(src),
                                            src.states)
 
 
 def review_score_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score per English category."""
     src = Sources(spark, source_dir)
     return insights.review_score_by_category(staging.staged_reviews(src.reviews), src.items,
                                              src.products, src.categories)
 
 
 def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, answers and days to answer per creation month."""
     return insights.review_response_time(
         staging.staged_reviews(Sources(spark, source_dir).reviews))
 
 
 def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, paid value and mean installments per month and type."""
     src = Sources(spark, source_dir)
     return insights.payment_mix_by_month(src.payments, _staged_orders(src))
 
 
 def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People with two or more delivered orders."""
     src = Sources(spark, source_dir)
     return insights.repeat_buyers(_staged_orders(src), _staged_customers(src))

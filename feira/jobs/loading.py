@@ -55,6 +55,7 @@ def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> None:
+    """Command-line entry: load every raw CSV export."""
     from feira.session import build_session
     csv_dir, target = argv
     load_raw_files(build_session("feira-load"), csv_dir, target).show(truncate=False)

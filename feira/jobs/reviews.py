@@ -106,15 +106,18 @@ def review_models_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw orders with their purchase date, published as a view."""
     return materialize(staging.staged_orders(Sources(spark, source_dir).orders), "staged_orders")
 
 
 def staged_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One typed and labelled review per review and order, published as a view."""
     return materialize(staging.staged_reviews(Sources(spark, source_dir).reviews),
                        "staged_reviews")
 
 
 def staged_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One customer row per customer and person id with an ISO state code, as a view."""
     return materialize(staging.staged_customers(Sources(spark, source_dir).customers),
                        "staged_customers")
 
@@ -126,12 +129,14 @@ def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def state_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The state lookup written as a dimension table."""
     folder = job_folder(spark, "state_dimension", source_dir)
     return overwrite_table(dimensions.state_dimension(Sources(spark, source_dir).states),
                            f"{folder}/state_dimension")
 
 
 def order_review_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders with reviews and calendar periods, written as a table."""
     folder = job_folder(spark, "order_review_fact", source_dir)
     staged = _staged(Sources(spark, source_dir))
     return overwrite_table(_fact(spark, staged), f"{folder}/order_review_fact")
@@ -149,6 +154,7 @@ def satisfaction_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly order count and exact median delivery days per state, written as a table."""
     folder = job_folder(spark, "delivery_by_state", source_dir)
     src = Sources(spark, source_dir)
     staged = _staged(src)
@@ -158,38 +164,46 @@ def delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_by_state_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The state delivery report with a sketch-based median for very large months."""
     src = Sources(spark, source_dir)
     staged = _staged(src)
     return reviews.delivery_by_state_approx(_fact(spark, staged), staged.customers, src.states)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of the six required staged columns."""
     return checks.check_not_null(_staged(Sources(spark, source_dir)))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values in the four declared-unique staged columns."""
     return checks.check_unique(_staged(Sources(spark, source_dir)))
 
 
 def check_accepted_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged review scores outside 1 to 5."""
     return checks.check_accepted_scores(_staged(Sources(spark, source_dir)))
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review-to-order and order-to-customer keys without a parent."""
     return checks.check_relationships(_staged(Sources(spark, source_dir)))
 
 
 def check_delivery_after_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders delivered before they were purchased."""
     return checks.check_delivery_after_purchase(_staged(Sources(spark, source_dir)))
 
 
 def check_fact_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row when the satisfaction report is empty."""
     staged = _staged(Sources(spark, source_dir))
     return checks.check_fact_not_empty(
         reviews.satisfaction_by_delay(_fact(spark, staged), staged.customers))
 
 
 def check_orphan_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged reviews whose order does not exist."""
     return checks.check_orphan_reviews(_staged(Sources(spark, source_dir)))
 
 
@@ -201,11 +215,13 @@ def review_tests_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids that carry more than one person id."""
     return checks.customer_id_conflicts(
         staging.staged_customers(Sources(spark, source_dir).customers))
 
 
 def main(argv: list[str]) -> None:
+    """Command-line entry: build the review branch and stop on failing error tests."""
     from feira.session import build_session
     source, target = argv
     run_review_models(build_session("feira-reviews"), source, target, strict=True)

@@ -65,55 +65,68 @@ def sales_rollup_zero_filled(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly value and order count per category, empty weeks of its span included."""
     return plan.weekly_category_sales(_lines(Sources(spark, source_dir)))
 
 
 def category_week_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's sales weeks from first to last, flagging weeks without a sale."""
     return plan.category_week_spine(_lines(Sources(spark, source_dir)))
 
 
 def category_monthly_sales_seller_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly value, line count and line-number sum per category and seller."""
     return plan.category_monthly_sales_seller_level(_lines(Sources(spark, source_dir)))
 
 
 def sorted_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first twenty rollup rows in key order, for inspection."""
     return plan.sorted_head(plan.rollup_from_lines(_lines(Sources(spark, source_dir))))
 
 
 def category_share_of_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of the month's total delivered value."""
     return plan.category_share_of_month(_lines(Sources(spark, source_dir)))
 
 
 def top_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly value series of the twenty categories with the largest total."""
     return plan.top_category_trend(_lines(Sources(spark, source_dir)))
 
 
 def monthly_forward_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly value per category with empty months carried forward."""
     return plan.monthly_forward_filled(_lines(Sources(spark, source_dir)))
 
 
 def weekly_rolling_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing four-week mean of weekly value per category."""
     return plan.weekly_rolling_value(_lines(Sources(spark, source_dir)))
 
 
 def top_sellers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten sellers with the largest delivered value in each month."""
     return plan.top_sellers_by_month(_lines(Sources(spark, source_dir)))
 
 
 def sales_by_seller_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly delivered value and line count per seller state."""
     src = Sources(spark, source_dir)
     return plan.sales_by_seller_state(_lines(src), src.sellers)
 
 
 def delivery_days_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of delivery days per category."""
     return plan.delivery_days_quantiles_by_category(_lines(Sources(spark, source_dir)))
 
 
 def delivery_days_exact_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact 10th, 50th and 90th percentile of delivery days per category."""
     return plan.delivery_days_exact_quantiles_by_category(_lines(Sources(spark, source_dir)))
 
 
 def main(argv: list[str]) -> None:
+    """Command-line entry: build the fact or the rollup."""
     from feira.session import build_session
     kind, source, target = argv
     spark = build_session("feira-sales")
