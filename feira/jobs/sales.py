@@ -8,8 +8,8 @@ datasets write under the session's shared storage folder.
 
 Command line::
 
-    python -m feira.jobs.sales fact   SOURCE_DIR TARGET_PATH
-    python -m feira.jobs.sales rollup FACT_PATH  TARGET_PATH
+    python -m feira.jobs.sales fact   SOURCE_DIR TARGET_PATH [TABLE_NAME]
+    python -m feira.jobs.sales rollup FACT_TABLE_OR_PATH TARGET_PATH [TABLE_NAME]
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.plans import sales as plan
 from feira.session import job_folder
-from feira.sources.sinks import overwrite_table, read_stored
-from feira.sources.tables import Sources
+from feira.sources.sinks import overwrite_table
+from feira.sources.tables import Sources, scan_table
 
 
 def _fact(src: Sources) -> DataFrame:
@@ -34,16 +34,23 @@ def _lines(src: Sources) -> DataFrame:
                                 plan.translated_lines(src.items, src.products, src.categories))
 
 
-def run_sales_fact(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
-    """Build the delivered-sales fact from the raw tables and replace ``target``."""
-    return overwrite_table(_fact(Sources(spark, source_dir)), target)
+def run_sales_fact(spark: SparkSession, source_dir: str, target: str,
+                   name: str | None = None) -> DataFrame:
+    """Build the delivered-sales fact from the raw tables and replace ``target``.
 
+    With ``name`` the table is also registered in the catalog under that name.
+    """
+    return overwrite_table(_fact(Sources(spark, source_dir)), target, name=name)
 
-def run_sales_rollup(spark: SparkSession, fact_path: str, target: str,
-                     zero_filled: bool = False) -> DataFrame:
-    """Build the sales rollup from the stored fact at ``fact_path`` and replace ``target``."""
-    fact = read_stored(spark, fact_path)
-    return overwrite_table(plan.sales_rollup(fact, zero_filled=zero_filled), target)
+
+def run_sales_rollup(spark: SparkSession, fact: str, target: str, zero_filled: bool = False,
+                     name: str | None = None) -> DataFrame:
+    """Build the sales rollup from the stored fact and replace ``target``.
+
+    ``fact`` is a catalog table name or the path of the stored fact.
+    """
+    stored = scan_table(spark, fact)
+    return overwrite_table(plan.sales_rollup(stored, zero_filled=zero_filled), target, name=name)
 
 
 def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,12 +135,12 @@ def delivery_days_exact_quantiles_by_category(spark: SparkSession, source_dir: s
 def main(argv: list[str]) -> None:
     """Command-line entry: build the fact or the rollup."""
     from feira.session import build_session
-    kind, source, target = argv
+    kind, source, target, *name = argv
     spark = build_session("feira-sales")
     if kind == "fact":
-        run_sales_fact(spark, source, target)
+        run_sales_fact(spark, source, target, name=name[0] if name else None)
     elif kind == "rollup":
-        run_sales_rollup(spark, source, target)
+        run_sales_rollup(spark, source, target, name=name[0] if name else None)
     else:
         raise SystemExit(f"unknown job {kind!r}")
 

@@ -26,8 +26,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def scan_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table by catalog name, or by path when it is not in the catalog."""
-    if spark.catalog.tableExists(name_or_path):
+    """Read a stored table by catalog name, or by path (anything with a ``/``)."""
+    if "/" not in name_or_path and spark.catalog.tableExists(name_or_path):
         return spark.table(name_or_path)
     return spark.read.format(fmt).load(name_or_path)
 
