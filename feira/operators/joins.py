@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size of a side that may be broadcast on request.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Largest estimated size of a side that may be broadcast on request.  For a
+# Parquet scan the estimate is the compressed file size, so the in-memory
+# relation can be several times larger; the bound leaves room for that.
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -24,7 +26,14 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when its estimated size is within ``limit``."""
+    """Mark ``df`` for broadcast when its estimated size is within ``limit``.
+
+    A session that switched broadcasts off (``autoBroadcastJoinThreshold``
+    below 0) gets no hint; the planner then chooses as it would anyway.
+    """
+    threshold = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    if str(threshold).strip().startswith("-"):
+        return df
     try:
         size = estimated_bytes(df)
     except Exception:
