@@ -93,3 +93,10 @@ def test_safe_cast_and_slice(spark):
         "frequency string, category string, seller string")
     picked = slice_rollup(rollup, frequency="WEEKLY", seller="All", exclude_category="All")
     assert [tuple(r) for r in picked.collect()] == [("WEEKLY", "toys", "All")]
+
+
+def test_dataset_registry_lists_every_entry_point():
+    from feira.jobs import datasets
+    found = datasets()
+    assert {"sales_rollup", "delivery_by_state", "repeat_buyers", "null_counts"} <= set(found)
+    assert all(fn.__doc__ for fn in found.values())
