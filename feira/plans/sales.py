@@ -81,10 +81,15 @@ def delivered_orders(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
 
 def translated_lines(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Order lines with the English category; lines of untranslated products drop."""
+    return lines_with_category(items, translated_products(products, categories))
+
+
+def lines_with_category(items: DataFrame, translated: DataFrame) -> DataFrame:
+    """Order lines joined to already translated products (see :func:`translated_products`)."""
     return lookup_join(
         items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                      "freight_value"),
-        translated_products(products, categories), "product_id")
+        translated, "product_id")
 
 
 def _with_calendar(joined: DataFrame) -> DataFrame:
