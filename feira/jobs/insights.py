@@ -150,3 +150,8 @@ def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """People with two or more delivered orders."""
     src = Sources(spark, source_dir)
     return insights.repeat_buyers(_staged_orders(src), _staged_customers(src))
+
+
+def delivery_stage_days_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days per delivery stage and estimate slack per purchase month."""
+    return insights.delivery_stage_days_by_month(_staged_orders(Sources(spark, source_dir)))

@@ -295,3 +295,30 @@ def repeat_buyers(staged_orders: DataFrame, staged_customers: DataFrame) -> Data
                  F.min("_first").alias("first_purchase"),
                  F.max("_last").alias("last_purchase"))
             .where(F.col("orders") >= 2))
+
+
+def delivery_stage_days_by_month(staged_orders: DataFrame) -> DataFrame:
+    """Mean calendar days per delivery stage for delivered orders, per purchase month.
+
+    Stages: purchase to approval, approval to hand-over to the carrier,
+    carrier to customer, and the slack of the estimate over the actual
+    delivery (positive means early).  Rows are staged orders with status
+    'delivered' and a delivery date; each mean skips rows missing either
+    end of its stage and is rounded half away from zero to 2 places.
+    """
+    rows = (_delivered(staged_orders)
+            .where(F.col("order_delivered_customer_date").isNotNull())
+            .select(dates.month_end("order_purchase_timestamp").alias("month_end_date"),
+                    dates.day_diff("order_approved_at", "order_purchase_timestamp").alias("_a"),
+                    dates.day_diff("order_delivered_carrier_date", "order_approved_at")
+                    .alias("_c"),
+                    dates.day_diff("order_delivered_customer_date",
+                                   "order_delivered_carrier_date").alias("_d"),
+                    dates.day_diff("order_estimated_delivery_date",
+                                   "order_delivered_customer_date").alias("_s")))
+    stages = {"_a": "approval_days", "_c": "carrier_days", "_d": "customer_days",
+              "_s": "estimate_slack_days"}
+    sums = [agg for c in stages for agg in (F.sum(c).alias(f"{c}_s"), F.count(c).alias(f"{c}_n"))]
+    out = rows.groupBy("month_end_date").agg(F.count(F.lit(1)).alias("orders"), *sums)
+    return out.select("month_end_date", "orders",
+                      *[int_mean(f"{c}_s", f"{c}_n").alias(name) for c, name in stages.items()])

@@ -239,3 +239,23 @@ UNION ALL SELECT 'order_payments', 'payment_type', payment_type, count(*) FROM o
 UNION ALL SELECT 'shop_customers', 'customer_state', customer_state, count(*) FROM shop_customers GROUP BY 3
 UNION ALL SELECT 'products', 'product_category_name', product_category_name, count(*) FROM products GROUP BY 3
 """
+
+DELIVERY_STAGE_DAYS_BY_MONTH = f"""
+WITH r AS (
+    SELECT last_day(CAST(order_purchase_timestamp AS DATE)) AS month_end_date,
+           CAST(order_approved_at AS DATE) - CAST(order_purchase_timestamp AS DATE) AS a,
+           CAST(order_delivered_carrier_date AS DATE) - CAST(order_approved_at AS DATE) AS c,
+           CAST(order_delivered_customer_date AS DATE)
+               - CAST(order_delivered_carrier_date AS DATE) AS d,
+           CAST(order_estimated_delivery_date AS DATE)
+               - CAST(order_delivered_customer_date AS DATE) AS s
+    FROM ({STAGED_ORDERS}) o
+    WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+)
+SELECT month_end_date, count(*) AS orders,
+       CASE WHEN count(a) > 0 THEN sign(sum(a)) * ((200 * abs(sum(a)) + count(a)) // (2 * count(a))) / 100.0 END AS approval_days,
+       CASE WHEN count(c) > 0 THEN sign(sum(c)) * ((200 * abs(sum(c)) + count(c)) // (2 * count(c))) / 100.0 END AS carrier_days,
+       CASE WHEN count(d) > 0 THEN sign(sum(d)) * ((200 * abs(sum(d)) + count(d)) // (2 * count(d))) / 100.0 END AS customer_days,
+       CASE WHEN count(s) > 0 THEN sign(sum(s)) * ((200 * abs(sum(s)) + count(s)) // (2 * count(s))) / 100.0 END AS estimate_slack_days
+FROM r GROUP BY 1
+"""

@@ -28,6 +28,7 @@ CASES = [
     ("review_response_time", sql.REVIEW_RESPONSE_TIME),
     ("payment_mix_by_month", sql.PAYMENT_MIX_BY_MONTH),
     ("repeat_buyers", sql.REPEAT_BUYERS),
+    ("delivery_stage_days_by_month", sql.DELIVERY_STAGE_DAYS_BY_MONTH),
 ]
 
 
