@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from feira.jobs import insights as insight_jobs
@@ -96,3 +99,31 @@ def test_spine_has_no_holes(spark, sf001):
     per_cat = spine.groupBy("category", "first_week", "last_week").agg(F.count("*").alias("n"))
     for r in per_cat.collect():
         assert r.n == (r.last_week - r.first_week).days // 7 + 1
+
+
+def test_reruns_leave_identical_tables(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="run-")
+    first = Counter(sales_jobs.run_sales_fact(spark, sf0001, f"{target}/fact").collect())
+    second = Counter(sales_jobs.run_sales_fact(spark, sf0001, f"{target}/fact").collect())
+    assert first == second and sum(first.values()) > 0
+    models, _ = review_jobs.run_review_models(spark, sf0001, f"{target}/reviews",
+                                                     strict=False)
+    before = {k: Counter(v.collect()) for k, v in models.items() if not k.startswith("staged")}
+    models, _ = review_jobs.run_review_models(spark, sf0001, f"{target}/reviews",
+                                                     strict=False)
+    after = {k: Counter(v.collect()) for k, v in models.items() if not k.startswith("staged")}
+    assert before == after
+
+
+def test_no_forced_broadcast_when_broadcasts_are_off(spark, sf001):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        src = Sources(spark, sf001)
+        fact = sales.sales_fact(src.orders, src.items, src.payments, src.products,
+                                src.categories)
+        plan = _plan(fact)
+    finally:
+        spark.conf.set(key, old)
+    assert "BroadcastExchange" not in plan and "SortMergeJoin" in plan
