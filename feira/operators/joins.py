@@ -28,12 +28,11 @@ def estimated_bytes(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when its estimated size is within ``limit``.
 
-    A session that switched broadcasts off (``autoBroadcastJoinThreshold``
-    below 0) gets no hint; the planner then chooses as it would anyway.
+    The check is independent of the session's automatic threshold: small
+    lookups joined on a skewed key (a state holding most customers, a peak
+    sales day) must not be shuffled on that key, even where automatic
+    broadcasts are switched off.
     """
-    threshold = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    if str(threshold).strip().startswith("-"):
-        return df
     try:
         size = estimated_bytes(df)
     except Exception:

@@ -42,8 +42,9 @@ def order_review_fact(staged_orders: DataFrame, staged_reviews: DataFrame,
     Orders are matched to the calendar on their purchase date (so dates
     outside the calendar drop out) and kept for month ends between the two
     bounds, inclusive.  Each order gets one row per review, or one row with
-    NULL review columns.  The calendar is a bounded lookup (one row per day)
-    and is broadcast when small.
+    NULL review columns.  The calendar has one row per day of its range, a
+    size fixed by the range and not by the data, so it is always broadcast:
+    orders are never shuffled by purchase date, whose peak days would skew.
     """
     periods = (calendar.select(F.col("date_day").alias("order_purchase_date"),
                                "week_end_date", "month_end_date")
@@ -51,7 +52,7 @@ def order_review_fact(staged_orders: DataFrame, staged_reviews: DataFrame,
                                                       F.lit(last_month_end).cast("date"))))
     orders = (staged_orders.where(F.col("order_status") == status)
               .withColumn("purchase_date_id", surrogate_key("order_purchase_date")))
-    dated = lookup_join(orders, periods, "order_purchase_date")
+    dated = orders.join(F.broadcast(periods), "order_purchase_date")
     return dated.join(staged_reviews, "order_id", "left").select(*ORDER_REVIEW_FACT_COLUMNS)
 
 

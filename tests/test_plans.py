@@ -115,7 +115,7 @@ def test_reruns_leave_identical_tables(spark, sf0001):
     assert before == after
 
 
-def test_no_forced_broadcast_when_broadcasts_are_off(spark, sf001):
+def test_only_bounded_lookups_are_broadcast(spark, sf001):
     key = "spark.sql.autoBroadcastJoinThreshold"
     old = spark.conf.get(key)
     spark.conf.set(key, "-1")
@@ -124,6 +124,10 @@ def test_no_forced_broadcast_when_broadcasts_are_off(spark, sf001):
         fact = sales.sales_fact(src.orders, src.items, src.payments, src.products,
                                 src.categories)
         plan = _plan(fact)
+        review = _plan(review_jobs.delivery_by_state_approx(spark, sf001))
     finally:
         spark.conf.set(key, old)
-    assert "BroadcastExchange" not in plan and "SortMergeJoin" in plan
+    assert "SortMergeJoin [order_id" in plan          # orders, lines, payments are shuffled
+    assert plan.count("BroadcastExchange") == 2        # products and category names only
+    assert "SortMergeJoin [order_purchase_date" not in review
+    assert "SortMergeJoin [iso_code" not in review
