@@ -5,12 +5,14 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import duckdb
 from pyspark.sql import functions as F
 
 from feira.jobs import insights as insight_jobs
 from feira.jobs import reviews as review_jobs
 from feira.jobs import sales as sales_jobs
-from feira.plans import sales
+from feira.plans import reviews_sql, sales, staging
+from feira.sources.schemas import CUSTOMERS
 from feira.sources.tables import Sources
 
 
@@ -131,3 +133,25 @@ def test_only_bounded_lookups_are_broadcast(spark, sf001):
     assert plan.count("BroadcastExchange") == 2        # products and category names only
     assert "SortMergeJoin [order_purchase_date" not in review
     assert "SortMergeJoin [iso_code" not in review
+
+
+def test_dedupe_combines_before_the_shuffle(spark, sf001):
+    plan = _plan(review_jobs.staged_reviews(spark, sf001))
+    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning(review_id")
+
+
+def test_hot_customer_id_matches_sql(spark):
+    # Made-up customers: one id carries a third of all rows with varying payloads.
+    rows = [("hot", f"p{i % 7}", f"{i % 5:05d}", f"city {i % 3}", ["SP", "rj", None][i % 3])
+            for i in range(300)]
+    rows += [(f"c{i}", f"u{i}", f"{i:05d}", "town", "SP") for i in range(600)]
+    folder = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(rows, CUSTOMERS).write.parquet(f"{folder}/shop_customers.parquet")
+    got = staging.staged_customers(spark.read.schema(CUSTOMERS).parquet(
+        f"{folder}/shop_customers.parquet"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW shop_customers AS SELECT * FROM "
+                f"read_parquet('{folder}/shop_customers.parquet/*.parquet')")
+    want = con.execute(reviews_sql.STAGED_CUSTOMERS).fetchall()
+    assert Counter(tuple(r) for r in got.collect()) == Counter(want)
+    assert got.where(F.col("customer_id") == "hot").count() == 7
