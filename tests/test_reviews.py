@@ -90,3 +90,18 @@ def test_review_tests_report(spark, sf001):
     assert by_test[("no_orphan_reviews", "staged_reviews", "order_id")][3] == orphans
     assert report.where(F.col("status") == "pass").count() + report.where(
         F.col("status") != "pass").count() == 16
+
+
+def test_strict_build_stops_on_error_tests(spark, sf0001):
+    import tempfile
+
+    from feira.plans.checks import DataTestFailure
+    target = tempfile.mkdtemp(prefix="run-")
+    try:
+        jobs.run_review_models(spark, sf0001, target, strict=True)
+    except DataTestFailure as failure:
+        assert "no_orphan_reviews" in str(failure)
+    else:
+        raise AssertionError("orphan reviews in the sample must stop a strict build")
+    report = spark.read.parquet(f"{target}/review_tests_report")
+    assert report.count() == 16                       # the report is stored before stopping
