@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from conftest import assert_same_rows, duck, rows_of_spark
 from pyspark.sql import functions as F
 
 from feira.jobs import reviews as jobs
 from feira.plans import reviews_sql as sql
+from feira.plans.checks import DataTestFailure
 
 CASES = [
     ("staged_orders", sql.STAGED_ORDERS),
@@ -93,9 +96,6 @@ def test_review_tests_report(spark, sf001):
 
 
 def test_strict_build_stops_on_error_tests(spark, sf0001):
-    import tempfile
-
-    from feira.plans.checks import DataTestFailure
     target = tempfile.mkdtemp(prefix="run-")
     try:
         jobs.run_review_models(spark, sf0001, target, strict=True)
