@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
 from collections import Counter
 
@@ -100,3 +102,14 @@ def test_dataset_registry_lists_every_entry_point():
     found = datasets()
     assert {"sales_rollup", "delivery_by_state", "repeat_buyers", "null_counts"} <= set(found)
     assert all(fn.__doc__ for fn in found.values())
+
+
+def test_dataset_command_stores_a_table(spark, sf0001):
+    target = os.path.join(_scratch(), "out")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-m", "feira.jobs", "order_status_by_month", sf0001, target],
+                   cwd=repo, check=True, capture_output=True, timeout=600)
+    stored = spark.read.parquet(target)
+    assert stored.columns == ["month_end_date", "order_status", "orders"]
+    assert stored.agg(F.sum("orders")).first()[0] == \
+        read_table(spark, sf0001, "shop_orders").distinct().count()
