@@ -7,7 +7,10 @@ functions build one dataset each from the raw tables in ``source_dir``.
 
 Command line::
 
-    python -m feira.jobs.reviews SOURCE_DIR TARGET_DIR
+    python -m feira.jobs.reviews SOURCE_DIR TARGET_DIR [--no-stop]
+
+The run stops with an error when an error-severity data test fails, after
+the models and the test report are stored; ``--no-stop`` only reports.
 """
 
 from __future__ import annotations
@@ -223,8 +226,9 @@ def customer_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def main(argv: list[str]) -> None:
     """Command-line entry: build the review branch and stop on failing error tests."""
     from feira.session import build_session
-    source, target = argv
-    run_review_models(build_session("feira-reviews"), source, target, strict=True)
+    strict = "--no-stop" not in argv
+    source, target = [a for a in argv if a != "--no-stop"]
+    run_review_models(build_session("feira-reviews"), source, target, strict=strict)
 
 
 if __name__ == "__main__":
