@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feira.operators.dedupe import first_per_key
 
@@ -101,10 +102,17 @@ def _versions(spark: SparkSession, target: str) -> DataFrame | None:
     return out
 
 
-def read_current(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """The current table: for each key, its row from the latest batch that wrote it."""
+def read_current(spark: SparkSession, target: str, keys: Sequence[str],
+                 schema: StructType | str | None = None) -> DataFrame:
+    """The current table: for each key, its row from the latest batch that wrote it.
+
+    Before any batch has been written the table is empty: with ``schema`` an
+    empty DataFrame is returned, otherwise the missing table is an error.
+    """
     versions = _versions(spark, target)
     if versions is None:
+        if schema is not None:
+            return spark.createDataFrame([], schema)
         raise FileNotFoundError(f"no upserted rows under {target}")
     return first_per_key(versions, keys, [BATCH], descending=True).drop(BATCH)
 

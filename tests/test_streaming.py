@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from feira.sources.schemas import RAW_SCHEMAS
 from feira.streaming import staging as streams
 from feira.streaming import upsert
@@ -87,3 +89,11 @@ def test_compaction_then_more_arrivals(spark):
     got = {r.review_id: r.review_score for r in
            upsert.read_current(spark, f"{run}/out", streams.REVIEW_KEYS).collect()}
     assert got == {"r1": 1, "r2": 4}
+
+
+def test_current_table_before_any_batch(spark):
+    run = tempfile.mkdtemp(prefix="run-")
+    empty = upsert.read_current(spark, f"{run}/out", ["k"], schema="k string, v int")
+    assert empty.count() == 0 and empty.columns == ["k", "v"]
+    with pytest.raises(FileNotFoundError):
+        upsert.read_current(spark, f"{run}/out", ["k"])
