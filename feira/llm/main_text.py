@@ -22,7 +22,7 @@ from feira.llm.page_samples import MAIN, sample_pages
 from feira.llm.words import ALPHANUMERIC, split_words, with_columns
 from feira.sources.tables import table_path
 
-SAMPLE_PAGES = 1_500  # made-up pages that the labeller is fitted on
+SAMPLE_PAGES = 2_500  # made-up pages that the labeller is fitted on
 _NAMES, _WORDS, _SIZE, _UNITS = 2048, 1024, 12, 12
 _MEASURES = 6
 
