@@ -4,7 +4,7 @@ Every run of ``size`` consecutive words of a document has a fingerprint.  The
 fingerprints are dealt out by value, packed into a few large rows, so that all
 places of a passage meet in one group whatever documents they are in.  A group
 keeps the least document of each fingerprint and tells all others which of
-their runs to drop.  The groups are sized by the corpus, not by a passage: a
+their runs to drop; what it tells is packed by parts of the documents.  The groups are sized by the corpus, not by a passage: a
 passage that a third of all documents share still costs one value in each.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feira.llm.words import SPACED, covered, mix, slices, split_words, with_columns
+from feira.llm.words import SPACED, covered, mix, slices, split_words
 from feira.sources.tables import table_path
 
 # Characters of text whose fingerprints meet in one group, about.
@@ -58,8 +58,8 @@ def _dealt(batches: Iterator[pa.RecordBatch], size: int, bits: int) -> Iterator[
             names=["group", "ids", "counts", "prints"])
 
 
-def _later(table: pa.Table) -> pa.Table:
-    """Fingerprints that each document of a group shares with a lesser document."""
+def _later(table: pa.Table, parts: int) -> pa.Table:
+    """Fingerprints that documents share with a lesser one, one row for each part of the documents."""
     def joined(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
 
@@ -76,24 +76,29 @@ def _later(table: pa.Table) -> pa.Table:
     least = np.repeat(np.minimum.reduceat(ids, first), np.diff(np.append(first, len(ids))))
     later = ids > least
     prints, ids = prints[later], ids[later]
-    order = np.argsort(ids, kind="stable")
-    prints, ids = prints[order], ids[order]
-    first = np.concatenate([[0], np.flatnonzero(np.diff(ids)) + 1]) if len(ids) else np.zeros(0, dtype=np.int64)
-    ends = np.append(first, len(ids))[1:]
-    return pa.table({"id": pa.array(ids[first], pa.int64()),
-                     "shared": pa.array([prints[a:b].tobytes() for a, b in zip(first, ends, strict=True)],
-                                        pa.binary())})
+    part = ids % parts
+    order = np.argsort(part, kind="stable")
+    prints, ids, part = prints[order], ids[order], part[order]
+    edges = np.searchsorted(part, numbers := np.unique(part)).tolist()
+    ends = [*edges[1:], len(part)]
+    return pa.table({
+        "part": pa.array(numbers, pa.int64()),
+        "ids": pa.array([ids[a:b].tobytes() for a, b in zip(edges, ends, strict=True)], pa.binary()),
+        "prints": pa.array([prints[a:b].tobytes() for a, b in zip(edges, ends, strict=True)], pa.binary())})
+
+
+def _keyed(prints: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """One value for each pair of fingerprint and document."""
+    return mix(prints + ids.view(np.uint64) * np.uint64(0x632BE59BD9B4E019))
 
 
-def _remove(batch: pa.RecordBatch, text: str, size: int) -> list:
+def _remove(batch: pa.RecordBatch, text: str, known: np.ndarray, size: int) -> list:
     """Number of words and of removed words, and the other words of each text."""
     words, starts, prints = _windows(batch.column(text), size)
-    shared = [b"".join(x) if x else b"" for x in batch.column("_shared").to_pylist()]
-    of = np.repeat(np.arange(len(shared)), [len(x) // 8 for x in shared]).astype(np.uint64)
-    salt = np.uint64(0x632BE59BD9B4E019)
-    known = mix(np.frombuffer(b"".join(shared), dtype=np.uint64) + of * salt)
-    own = mix((prints & _MASK) + words.text_of[starts].astype(np.uint64) * salt)
-    removed = covered(starts[np.isin(own, known)], size, len(words.starts))
+    id_of = batch.column("_id").fill_null(0).to_numpy()[words.text_of[starts]]
+    has_id = batch.column("_id").is_valid().to_numpy(zero_copy_only=False)[words.text_of[starts]]
+    found = np.isin(_keyed(prints & _MASK, id_of), known) & has_id
+    removed = covered(starts[found], size, len(words.starts))
     kept = np.flatnonzero(~removed)
     # Bytes of the kept words one after another, each followed by a space.
     length = words.ends[kept] - words.starts[kept] + 1
@@ -105,7 +110,7 @@ def _remove(batch: pa.RecordBatch, text: str, size: int) -> list:
     whole = out.tobytes()
     texts = [whole[a:max(a, b - 1)] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
     dropped = np.concatenate([[0], np.cumsum(removed)])[words.first]
-    return [words.counts, np.diff(dropped), pa.array(texts, pa.binary()).cast(pa.string())]
+    return [pa.array(words.counts), pa.array(np.diff(dropped)), pa.array(texts, pa.binary()).cast(pa.string())]
 
 
 def remove_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -125,14 +130,32 @@ def remove_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text:
         F.col("id").isNotNull())
     chars = documents.agg(F.sum(F.length(text).cast("long"))).first()[0] or 0
     bits = min(16, max(0, int(np.ceil(np.log2(max(chars, 1) / GROUP_CHARS)))))
+    parts = (1 << bits) + 1
     dealt = texts.mapInArrow(lambda batches: _dealt(batches, size, bits),
                              "group int, ids binary, counts binary, prints binary")
-    shared = dealt.groupBy("group").applyInArrow(_later, "id long, shared binary").groupBy(
-        F.col("id").alias("_id")).agg(F.collect_list("shared").alias("_shared"))
-    marked = documents.join(shared, F.col(key).cast("long") == F.col("_id"), "left").drop("_id")
+    later = dealt.groupBy("group").applyInArrow(
+        lambda table: _later(table, parts), "part long, ids binary, prints binary")
     fields = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
               T.StructField("kept_text", T.StringType())]
-    return with_columns(marked, text, fields, lambda batch: _remove(batch, text, size)).drop("_shared")
+    given = documents.drop(*(f.name for f in fields))
+    number = F.col(key).cast("long")
+    placed = given.select("*", number.alias("_id"), F.pmod(
+        F.coalesce(number, F.xxhash64(text)), F.lit(parts)).alias("_part"))
+
+    columns = given.columns
+    names = [*columns, *(f.name for f in fields)]
+
+    def remove(rows: pa.Table, shared: pa.Table) -> pa.Table:
+        prints, ids = (np.frombuffer(b"".join(shared.column(x).to_pylist()), dtype=kind)
+                       for x, kind in (("prints", np.uint64), ("ids", np.int64)))
+        known = np.sort(_keyed(prints, ids))
+        made = [pa.Table.from_arrays(
+            [*(batch.column(x) for x in columns), *_remove(batch, text, known, size)], names=names)
+            for batch in slices(iter(rows.to_batches()), text)]
+        return pa.concat_tables(made)
+
+    return placed.groupBy("_part").cogroup(later.groupBy("part")).applyInArrow(
+        remove, T.StructType([*given.schema.fields, *fields]))
 
 
 def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
