@@ -62,21 +62,6 @@ def prefix_code(code: ColumnOrName, prefix: str = "BR-") -> Column:
     return F.concat(F.lit(prefix), _col(code))
 
 
-def fill_default(c: ColumnOrName, default) -> Column:
-    """Replace NULL with a default value."""
-    return F.coalesce(_col(c), F.lit(default))
-
-
-def zero_to_null(c: ColumnOrName) -> Column:
-    """Treat zero as missing."""
-    return F.nullif(_col(c), F.lit(0))
-
-
-def missing_flag(c: ColumnOrName) -> Column:
-    """True when the value is NULL."""
-    return _col(c).isNull()
-
-
 def surrogate_key(*cols: ColumnOrName, null_token: str = "<null>") -> Column:
     """Stable MD5 key over the text of one or more columns joined by '-'.
 
@@ -85,8 +70,3 @@ def surrogate_key(*cols: ColumnOrName, null_token: str = "<null>") -> Column:
     """
     parts = [F.coalesce(_col(c).cast("string"), F.lit(null_token)) for c in cols]
     return F.md5(F.concat_ws("-", *parts))
-
-
-def level_label(value: ColumnOrName, is_total: Column, total_label: str = ALL) -> Column:
-    """Label a grouping-set column: ``total_label`` where the column was rolled up."""
-    return F.when(is_total, F.lit(total_label)).otherwise(_col(value))

@@ -1,5 +1,7 @@
 """Build one dataset from a folder of raw tables and store it as Parquet.
 
+The report of the data tests is stored first; then failing error tests stop the run.
+
     python -m feira.jobs NAME SOURCE_DIR TARGET_PATH
     python -m feira.jobs --list
 """
@@ -22,7 +24,10 @@ def main(argv: list[str]) -> None:
     from feira.session import build_session
     from feira.sources.sinks import overwrite_table
     spark = build_session(f"feira-{name}")
-    overwrite_table(found[name](spark, source), target)
+    stored = overwrite_table(found[name](spark, source), target)
+    if name == "review_tests_report":
+        from feira.plans.checks import raise_on_errors
+        raise_on_errors(stored)
 
 
 if __name__ == "__main__":

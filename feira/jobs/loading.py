@@ -45,8 +45,11 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a payments export, inferring the column types from the data."""
-    return read_csv_inferred(spark, path)
+    """Read a payments export, inferring the column types from the data.
+
+    Payments hold no line breaks, so large files are split between tasks.
+    """
+    return read_csv_inferred(spark, path, multi_line=False)
 
 
 def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:

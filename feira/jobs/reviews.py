@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feira.plans import checks, dimensions, reviews, staging
 from feira.plans.checks import StagedModels
-from feira.session import job_folder, materialize_once
+from feira.session import job_folder
 from feira.sources.sinks import materialize, overwrite_table
 from feira.sources.tables import Sources
 
@@ -34,11 +34,12 @@ def _staged(src: Sources) -> StagedModels:
 
 
 def _staged_once(src: Sources) -> StagedModels:
-    """Staged models computed once each, for jobs that read them many times."""
+    """Staged models stored once each, for jobs that read some of their columns many times."""
     staged = _staged(src)
-    return StagedModels(orders=materialize_once(staged.orders),
-                        reviews=materialize_once(staged.reviews),
-                        customers=materialize_once(staged.customers))
+    folder = job_folder(src.spark, "staged_models", src.base_dir)
+    return StagedModels(orders=overwrite_table(staged.orders, f"{folder}/orders"),
+                        reviews=overwrite_table(staged.reviews, f"{folder}/reviews"),
+                        customers=overwrite_table(staged.customers, f"{folder}/customers"))
 
 
 def _fact(spark: SparkSession, staged: StagedModels) -> DataFrame:

@@ -86,19 +86,6 @@ def exact_quantiles_by(df: DataFrame, keys: Sequence[str], value: str,
     return ranked.groupBy(*keys).agg(F.sum("_rows").cast("long").alias(count_out), *picks)
 
 
-def approx_quantiles_by(df: DataFrame, keys: Sequence[str], value: str,
-                        quantiles: Sequence[float], outs: Sequence[str],
-                        accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles per key from a mergeable sketch.
-
-    The rank error is at most n / ``accuracy``; the sketches merge across
-    tasks, so no group is ever gathered into one task.
-    """
-    sketch = F.percentile_approx(F.col(value), list(quantiles), accuracy)
-    agg = df.groupBy(*keys).agg(sketch.alias("_q"))
-    return agg.select(*keys, *[F.col("_q")[i].alias(o) for i, o in enumerate(outs)])
-
-
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                   rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order`` with a 1-based rank.
@@ -114,8 +101,3 @@ def top_keys(df: DataFrame, key: str, value: str, k: int, total: str = "_total")
     """The ``k`` keys with the largest sum of ``value`` (ties by key ascending)."""
     totals = df.groupBy(key).agg(F.sum(value).alias(total))
     return totals.orderBy(F.col(total).desc_nulls_last(), F.col(key).asc()).limit(k)
-
-
-def ordered_head(df: DataFrame, order: Sequence[str | Column], n: int) -> DataFrame:
-    """The first ``n`` rows in the given order (a top-k, not a full sort)."""
-    return df.orderBy(*order).limit(n)

@@ -15,13 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Remove exact repeats (NULLs equal), over all or the given columns."""
-    if columns:
-        return df.select(*columns).distinct()
-    return df.distinct()
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                   nulls_last: bool = True, descending: bool = False) -> DataFrame:
     """One row per ``keys`` value: the first by ``order_by``, ascending.

@@ -25,25 +25,29 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(stats.sizeInBytes()))
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its estimated size is within ``limit``.
 
     The check is independent of the session's automatic threshold: small
     lookups joined on a skewed key (a state holding most customers, a peak
     sales day) must not be shuffled on that key, even where automatic
-    broadcasts are switched off.
+    broadcasts are switched off.  ``bound`` is a table that ``df`` cannot be
+    larger than, such as the one it adds names to: the optimizer's estimate of
+    a join is the product of both sides.
     """
     try:
-        size = estimated_bytes(df)
+        size = min(map(estimated_bytes, [df] if bound is None else [df, bound]))
     except Exception:
         return df
     return F.broadcast(df) if size <= limit else df
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column,
-                how: str = "inner", limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+                how: str = "inner", limit: int = BROADCAST_LIMIT_BYTES,
+                bound: DataFrame | None = None) -> DataFrame:
     """Join a (usually small) lookup, broadcasting it behind a size check."""
-    return df.join(broadcast_if_small(lookup, limit), on, how)
+    return df.join(broadcast_if_small(lookup, limit, bound), on, how)
 
 
 def anti_join(child: DataFrame, parent: DataFrame, key: str,

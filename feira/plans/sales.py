@@ -81,15 +81,22 @@ def delivered_orders(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
 
 def translated_lines(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Order lines with the English category; lines of untranslated products drop."""
-    return lines_with_category(items, translated_products(products, categories))
+    return lines_with_category(items, translated_products(products, categories), products)
 
 
-def lines_with_category(items: DataFrame, translated: DataFrame) -> DataFrame:
-    """Order lines joined to already translated products (see :func:`translated_products`)."""
+def lines_with_category(items: DataFrame, translated: DataFrame,
+                        products: DataFrame | None = None) -> DataFrame:
+    """Order lines joined to already translated products (see :func:`translated_products`).
+
+    A product has one English category at most, so the products themselves
+    bound the size of ``translated``.
+    """
+    if products is not None:
+        products = products.select("product_id", "product_category_name")
     return lookup_join(
         items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                      "freight_value"),
-        translated, "product_id")
+        translated, "product_id", bound=products)
 
 
 def _with_calendar(joined: DataFrame) -> DataFrame:

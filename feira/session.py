@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,13 +68,13 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Folder for the tables one job writes for one source folder.
+    """New folder for the tables that one run of a job writes for one source folder.
 
-    Each job and source get their own folder so that reruns replace only
-    their own tables and two jobs never overwrite files the other still reads.
+    Every call gets a folder of its own, so the result of an earlier run stays
+    readable and runs at the same time do not disturb each other.
     """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{storage_root(spark)}/feira/{job}-{tag}"
+    return f"{storage_root(spark)}/feira/{job}-{tag}/{uuid.uuid4().hex[:12]}"
 
 
 def materialize_once(df: DataFrame) -> DataFrame:

@@ -28,11 +28,6 @@ def overwrite_table(df: DataFrame, path: str, name: str | None = None,
     return spark.read.format(fmt).load(path)
 
 
-def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`overwrite_table`."""
-    return spark.read.format(fmt).load(path)
-
-
 def materialize(df: DataFrame, name: str, kind: str = "view",
                 path: str | None = None) -> DataFrame:
     """Publish ``df`` as a temp view, a cached view or a stored table.

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from feira.sources.schemas import RAW_SCHEMAS
@@ -35,6 +35,30 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
+# Keeps state on disk, and writes only its changes to the checkpoint after each batch.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_stateful(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stateful query with :data:`STATE_CONF`, whatever the session's settings.
+
+    A query copies the session's settings when it starts, so they are restored
+    right after.
+    """
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Start stateful queries inside this block with ``partitions`` state partitions.

@@ -17,7 +17,7 @@ from feira.functions.dates import to_day
 from feira.operators.dedupe import first_per_key
 from feira.plans.staging import label_reviews, typed_reviews, with_purchase_date
 from feira.streaming import upsert
-from feira.streaming.sources import run_to_end
+from feira.streaming.sources import run_to_end, start_stateful
 
 REVIEW_KEYS = ["review_id", "order_id"]
 REVIEW_ORDER = ["review_score", "review_creation_date", "review_answer_timestamp"]
@@ -34,7 +34,7 @@ def start_orders_staging(orders: DataFrame, target: str, checkpoint: str,
     writer = (staged.writeStream.format("parquet").outputMode("append")
               .option("path", target).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stateful(orders.sparkSession, writer)
 
 
 def stage_orders_stream(orders: DataFrame, target: str, checkpoint: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feira.operators.dedupe import first_per_key
+from feira.streaming.sources import start_stateful
 
 BATCH = "batch"
 LOG = "log"
@@ -60,7 +61,7 @@ def start_upsert(changes: DataFrame, target: str, checkpoint: str,
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stateful(changes.sparkSession, writer)
 
 
 def _fs(spark: SparkSession, path: str):

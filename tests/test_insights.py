@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from table_comparison import assert_same_rows, duck
 
 from feira.jobs import insights as jobs
 from feira.plans import insights_sql as sql

@@ -5,8 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck, rows_of_spark
-from pyspark.sql import functions as F
+from table_comparison import assert_same_rows, duck, rows_of_spark
 
 from feira.jobs import reviews as jobs
 from feira.plans import reviews_sql as sql
@@ -91,8 +90,10 @@ def test_review_tests_report(spark, sf001):
     by_test = {(r[0], r[1], r[2]): r for r in rows}
     orphans = jobs.check_orphan_reviews(spark, sf001).count()
     assert by_test[("no_orphan_reviews", "staged_reviews", "order_id")][3] == orphans
-    assert report.where(F.col("status") == "pass").count() + report.where(
-        F.col("status") != "pass").count() == 16
+    # A test passes without failures; failures of a test of severity "warn" only warn.
+    for row in report.collect():
+        failing = "warn" if row.severity == "warn" else "error"
+        assert row.status == ("pass" if row.failures == 0 else failing)
 
 
 def test_strict_build_stops_on_error_tests(spark, sf0001):
