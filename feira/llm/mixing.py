@@ -43,17 +43,16 @@ def source_rates(documents: DataFrame, weights: DataFrame | None, *, source: str
     characters to the power ``temperature``, which lifts small sources.  The
     mix is as large as the corpus.
     """
-    sizes = documents.groupBy(F.col(source).alias("_source")).agg(
-        F.sum(F.length(F.coalesce(text, F.lit(""))) + 1).cast("double").alias("size"))
+    sizes = materialize_once(documents.groupBy(F.col(source).alias("_source")).agg(
+        F.sum(F.length(F.coalesce(text, F.lit(""))) + 1).cast("double").alias("size")))
     if weights is None:
         target = sizes.withColumn("weight", F.pow("size", F.lit(temperature)))
     else:
         wanted = weights.select(F.col("source").alias("_wanted"), F.col("weight").cast("double"))
         target = sizes.join(wanted, F.col("_source").eqNullSafe(F.col("_wanted"))).drop("_wanted")
-    totals = target.agg(F.sum("weight").alias("all_weight")).crossJoin(
-        sizes.agg(F.sum("size").alias("all_size")))  # one row each
-    return target.crossJoin(F.broadcast(totals)).select(
-        "_source", (F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")).alias("_rate"))
+    size = sizes.agg(F.sum("size")).first()[0] or 0.0
+    weight = target.agg(F.sum("weight")).first()[0] or 1.0
+    return target.select("_source", (F.col("weight") / weight * size / F.col("size")).alias("_rate"))
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame | None = None, *, source: str = "source",

@@ -159,7 +159,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, *, key: str = "doc_
 
     Both kinds are drawn by a hash of their key, about ``sample_toxic`` and
     ``sample_unlabelled`` of them, or all if there are fewer.  Labels other
-    than 0 and 1 are ignored.
+    than 0 and 1 are ignored.  The labelled documents should be a fair sample of
+    all: a share far above the true one makes harmless texts look toxic.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull())
     toxic = known.where(F.col("toxic") == 1).select(key).distinct()
