@@ -19,6 +19,7 @@ from feira.llm.words import ALPHANUMERIC, mix, split_words, with_columns
 
 SAMPLES = 64
 _DIGITS = 4  # hexadecimal digits a sample takes in a fingerprint
+_SLICE = 1 << 20  # bytes of text that are fingerprinted at a time
 _ROWS = 8192  # words of texts whose samples are compared at a time
 
 
@@ -31,9 +32,12 @@ def _uniform(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _draws(terms: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
     """Value of each term in each sample, above a short name of the term and its step."""
-    seeds = mix(np.arange(1, 3 * samples + 1, dtype=np.uint64)).reshape(3, 1, samples)
-    rolls = [mix(terms[:, None] ^ seed) for seed in seeds]
-    (u1, u2), (v1, v2), (beta, _) = map(_uniform, rolls)
+    seeds = mix(np.arange(1, 2 * samples + 1, dtype=np.uint64)).reshape(2, 1, samples)
+    first, second = (mix(terms[:, None] ^ seed) for seed in seeds)
+    (u1, u2), (v1, v2) = _uniform(first), _uniform(second)
+    # The bits that are left over, 8 of each value, make the third number.
+    left = (first & np.uint64(0xFF)) << np.uint64(8) | second & np.uint64(0xFF)
+    beta = (left.astype(np.float32) + np.float32(0.5)) * np.float32(2**-16)
     r, log_c = -np.log(u1 * u2), np.log(-np.log(v1 * v2))
     step = np.floor(np.log(weights.astype(np.float32))[:, None] / r + beta)
     value = log_c - r * (step - beta) - r
@@ -77,16 +81,27 @@ def _fingerprints(texts: pa.Array, samples: int) -> list[str]:
     return [digits[i:i + size] for i in range(0, len(digits), size)]
 
 
-def fingerprint_texts(documents: DataFrame, text: str = "text", fingerprint: str = "fingerprint",
+def fingerprint_texts(documents: DataFrame, columns: dict[str, str] | None = None,
                       samples: int = SAMPLES) -> DataFrame:
-    """Documents with a fingerprint of their whole text in a column of that name.
+    """Documents with a fingerprint of each whole text.
+
+    ``columns`` names the new column for each column of texts; by default
+    ``text`` gets ``fingerprint``.  Texts of a row that have words in common
+    are cheaper together.
 
     Equal texts have equal fingerprints.  A text without words, or a null one,
     has a fingerprint of zeros, which is like no other text's but like itself.
     A column that already bears the name is replaced.
     """
-    return with_columns(documents, text, [T.StructField(fingerprint, T.StringType())],
-                        lambda batch: [_fingerprints(batch.column(text), samples)])
+    columns = columns or {"text": "fingerprint"}
+
+    def compute(batch: pa.RecordBatch) -> list:
+        texts = pa.chunked_array([batch.column(x).cast(pa.string()) for x in columns]).combine_chunks()
+        made, n = _fingerprints(texts, samples), batch.num_rows
+        return [made[k:k + n] for k in range(0, len(made), n)]
+
+    return with_columns(documents, next(iter(columns)), [
+        T.StructField(x, T.StringType()) for x in columns.values()], compute, _SLICE)
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:

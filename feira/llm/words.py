@@ -190,10 +190,10 @@ def covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndar
 
 
 def with_columns(df: DataFrame, text: str, fields: list[T.StructField],
-                 compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
+                 compute: Callable[[pa.RecordBatch], list], limit: int = SLICE_BYTES) -> DataFrame:
     """``df`` with columns computed from slices of rows in Python workers.
 
-    ``compute`` gets a record batch holding about :data:`SLICE_BYTES` of the
+    ``compute`` gets a record batch holding about ``limit`` bytes of the
     column ``text`` and returns one list or array for each of ``fields``.
     Columns of ``df`` that bear those names are replaced.
     """
@@ -202,7 +202,7 @@ def with_columns(df: DataFrame, text: str, fields: list[T.StructField],
     types = to_arrow_schema(T.StructType(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, limit):
             made = [x if isinstance(x, pa.Array) and x.type == kind else pa.array(x, kind)
                     for x, kind in zip(compute(batch), types.types, strict=True)]
             yield pa.RecordBatch.from_arrays(

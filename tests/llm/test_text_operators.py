@@ -138,7 +138,7 @@ def test_fingerprints_estimate_similarity(spark, documents):
     for row in made:
         assert by_text.setdefault(row.text or "", row.fingerprint) == row.fingerprint
     pair = spark.createDataFrame([("a b c d e f g h i j " * 30, "a b c d e k l m n o " * 30)], "x string, y string")
-    both = fingerprints.fingerprint_texts(fingerprints.fingerprint_texts(pair, "x", "p", 512), "y", "q", 512)
+    both = fingerprints.fingerprint_texts(pair, {"x": "p", "y": "q"}, 512)
     assert abs(both.select(fingerprints.likeness(F.col("p"), F.col("q"), 512)).first()[0] - 1 / 3) < 0.08
 
 
