@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.operators import profiling
-from feira.plans import insights, staging
+from feira.plans import dimensions, insights, reviews, staging
+from feira.session import job_folder
 from feira.sources.schemas import RAW_SCHEMAS
-from feira.sources.tables import Sources
+from feira.sources.sinks import overwrite_table
+from feira.sources.tables import Sources, read_table
 
 # Coded columns used as filters and labels, profiled by distinct_values.
 CODED_COLUMNS = {
@@ -155,3 +157,24 @@ def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_stage_days_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean days per delivery stage and estimate slack per purchase month."""
     return insights.delivery_stage_days_by_month(_staged_orders(Sources(spark, source_dir)))
+
+
+def customer_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of buyers who buy again, per month of first purchase and months since."""
+    src = Sources(spark, source_dir)
+    return insights.customer_retention_cohorts(_staged_orders(src), _staged_customers(src))
+
+
+def delay_score_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of delivery delay and review score, per month and overall."""
+    src = Sources(spark, source_dir)
+    fact = reviews.order_review_fact(_staged_orders(src), staging.staged_reviews(src.reviews),
+                                     dimensions.date_dimension(spark))
+    return insights.delay_score_correlation(fact)
+
+
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state of every order with the time it held, written as a table."""
+    folder = job_folder(spark, "order_history", source_dir)
+    changes = read_table(spark, source_dir, "order_changes")
+    return overwrite_table(insights.order_history(changes), f"{folder}/order_history")

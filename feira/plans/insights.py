@@ -11,7 +11,7 @@ where the report allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions import dates
@@ -322,3 +322,61 @@ def delivery_stage_days_by_month(staged_orders: DataFrame) -> DataFrame:
     out = rows.groupBy("month_end_date").agg(F.count(F.lit(1)).alias("orders"), *sums)
     return out.select("month_end_date", "orders",
                       *[int_mean(f"{c}_s", f"{c}_n").alias(name) for c, name in stages.items()])
+
+
+def customer_retention_cohorts(staged_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
+    """Share of buyers who buy again, by month of first purchase and months since then.
+
+    Each person is reduced to the months with a delivered purchase, so what is
+    gathered per person is bounded by the calendar.
+    """
+    people = staged_customers.where(F.col("customer_unique_id").isNotNull()).select(
+        "customer_id", "customer_unique_id")
+    months = (_delivered(staged_orders)
+              .select("customer_id", dates.month_end("order_purchase_timestamp").alias("_month"))
+              .where(F.col("_month").isNotNull())
+              .join(people, "customer_id")
+              .groupBy("customer_unique_id").agg(F.collect_set("_month").alias("_months")))
+    bought = months.select(F.array_min("_months").alias("cohort_month"),
+                           F.explode("_months").alias("_month"))
+    since = (12 * (F.year("_month") - F.year("cohort_month"))
+             + F.month("_month") - F.month("cohort_month"))
+    counts = (bought.groupBy("cohort_month", since.cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return (counts.withColumn("cohort_size", size)
+            .withColumn("retention", F.col("customers") / F.col("cohort_size")))
+
+
+def delay_score_correlation(fact: DataFrame) -> DataFrame:
+    """Pearson correlation of delivery delay and review score, per month and over all months.
+
+    The row over all months has no ``month_end_date``.  The correlation is
+    NULL where delay or score does not vary.
+    """
+    rows = (fact.where(F.col("review_score").between(1, 5)
+                       & F.col("order_delivered_customer_date").isNotNull())
+            .select("month_end_date", F.col("review_score").cast("double").alias("_score"),
+                    dates.day_diff("order_delivered_customer_date",
+                                   "order_estimated_delivery_date").cast("double").alias("_delay")))
+    varies = (F.min("_score") < F.max("_score")) & (F.min("_delay") < F.max("_delay"))
+    return rows.rollup("month_end_date").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.when(varies, F.corr("_delay", "_score")).alias("correlation")).where("reviews > 0")
+
+
+def order_history(changes: DataFrame) -> DataFrame:
+    """Every state an order was in, with the time from which and until which it held.
+
+    Of changes to an order at the same moment the last to arrive counts.  A
+    change that leaves all order columns as they were starts no new state.
+    Late changes take the place that the time of the change gives them.
+    """
+    columns = [c for c in changes.columns if c not in ("change_seq", "arrived_at", "changed_at")]
+    latest = (changes.groupBy("order_id", "changed_at")
+              .agg(F.max_by(F.struct(*columns), "change_seq").alias("_order")))
+    in_time = Window.partitionBy("order_id").orderBy("changed_at")
+    states = latest.withColumn("_before", F.lag("_order").over(in_time)).where(
+        ~F.col("_order").eqNullSafe(F.col("_before")))
+    return states.select("_order.*", F.col("changed_at").alias("valid_from"),
+                         F.lead("changed_at").over(in_time).alias("valid_to"))

@@ -5,8 +5,8 @@ own names, used to test the Spark plans.  They join row by row where the
 Spark plans pre-aggregate.
 """
 
-from feira.plans.reviews_sql import STAGED_CUSTOMERS, STAGED_ORDERS, STAGED_REVIEWS
-
+from feira.plans.reviews_sql import (ORDER_REVIEW_FACT, STAGED_CUSTOMERS, STAGED_ORDERS,
+                                     STAGED_REVIEWS)
 from feira.sources.schemas import RAW_SCHEMAS
 
 TABLE_SHAPES = " UNION ALL ".join(
@@ -259,3 +259,49 @@ SELECT month_end_date, count(*) AS orders,
        CASE WHEN count(s) > 0 THEN sign(sum(s)) * ((200 * abs(sum(s)) + count(s)) // (2 * count(s))) / 100.0 END AS estimate_slack_days
 FROM r GROUP BY 1
 """
+
+CUSTOMER_RETENTION_COHORTS = f"""
+WITH p AS (
+    SELECT DISTINCT customer_unique_id AS person,
+           last_day(CAST(order_purchase_timestamp AS DATE)) AS m
+    FROM ({STAGED_ORDERS}) o JOIN ({STAGED_CUSTOMERS}) c USING (customer_id)
+    WHERE order_status = 'delivered' AND customer_unique_id IS NOT NULL
+          AND order_purchase_timestamp IS NOT NULL
+), f AS (SELECT person, min(m) AS cohort_month FROM p GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since,
+       count(*) AS customers, cohort_size, count(*) / cohort_size AS retention
+FROM p JOIN f USING (person) JOIN s USING (cohort_month) GROUP BY 1, 2, 4
+"""
+
+DELAY_SCORE_CORRELATION = f"""
+WITH r AS (
+    SELECT month_end_date, review_score AS score,
+           CAST(order_delivered_customer_date AS DATE)
+               - CAST(order_estimated_delivery_date AS DATE) AS delay
+    FROM ({ORDER_REVIEW_FACT}) f
+    WHERE review_score BETWEEN 1 AND 5 AND order_delivered_customer_date IS NOT NULL
+), g AS (SELECT * FROM r UNION ALL SELECT NULL, score, delay FROM r)
+SELECT month_end_date, count(*) AS reviews,
+       CASE WHEN count(DISTINCT score) > 1 AND count(DISTINCT delay) > 1
+            THEN corr(delay, score) END AS correlation
+FROM g GROUP BY 1
+"""
+
+_ORDER_COLUMNS = """order_id, customer_id, order_status, order_purchase_timestamp,
+    order_approved_at, order_delivered_carrier_date, order_delivered_customer_date,
+    order_estimated_delivery_date"""
+
+ORDER_HISTORY = f"""
+WITH v AS (
+    SELECT * FROM order_changes
+    QUALIFY row_number() OVER (PARTITION BY order_id, changed_at ORDER BY change_seq DESC) = 1
+), k AS (
+    SELECT * FROM v
+    QUALIFY row({_ORDER_COLUMNS}) IS DISTINCT FROM
+        lag(row({_ORDER_COLUMNS})) OVER (PARTITION BY order_id ORDER BY changed_at)
+)
+SELECT {_ORDER_COLUMNS}, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at) AS valid_to
+FROM k
+"""

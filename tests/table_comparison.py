@@ -9,7 +9,7 @@ import duckdb
 
 from feira.sources.schemas import RAW_SCHEMAS
 
-RAW_TABLES = list(RAW_SCHEMAS)
+RAW_TABLES = [*RAW_SCHEMAS, "order_changes"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -29,6 +29,9 @@ CASES = [
     ("payment_mix_by_month", sql.PAYMENT_MIX_BY_MONTH),
     ("repeat_buyers", sql.REPEAT_BUYERS),
     ("delivery_stage_days_by_month", sql.DELIVERY_STAGE_DAYS_BY_MONTH),
+    ("customer_retention_cohorts", sql.CUSTOMER_RETENTION_COHORTS),
+    ("delay_score_correlation", sql.DELAY_SCORE_CORRELATION),
+    ("order_history", sql.ORDER_HISTORY),
 ]
 
 
