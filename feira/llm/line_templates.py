@@ -17,6 +17,7 @@ from feira.session import materialize_once
 from feira.sources.tables import table_path
 
 LEADING = 3  # leading words that a line is sorted by; lines with fewer are left alone
+PART = 2_000  # lines of a leaf, about, that are compared with its template in one task
 
 
 def template_lines(documents: DataFrame, *, text: str = "text", key: str = "doc_id",
@@ -36,18 +37,22 @@ def template_lines(documents: DataFrame, *, text: str = "text", key: str = "doc_
         "identity", "line", words.alias("words")).where(F.size("words") >= LEADING).select(
         "identity", "line", F.xxhash64(F.size("words"), F.array_join(leading, " ")).alias("leaf"),
         F.transform("words", lambda x: F.hash(x)).alias("words"))
-    common = lines.select("leaf", "identity").distinct().groupBy("leaf").count().where(
-        F.col("count") >= min_documents).select("leaf")
-    met = materialize_once(lines.join(common, "leaf"))
+    common = lines.groupBy("leaf", "identity").agg(F.count("*").alias("n")).groupBy("leaf").agg(
+        F.count("*").alias("documents"), F.ceil(F.sum("n") / PART).cast("int").alias("parts")).where(
+        F.col("documents") >= min_documents).select("leaf", "parts")
+    # A leaf may hold a large share of all lines, so they are dealt over parts of it.
+    met = materialize_once(lines.join(common, "leaf").withColumn(
+        "part", F.pmod(F.xxhash64("identity", "line"), F.col("parts")).cast("int")))
     votes = met.select("leaf", F.posexplode("words").alias("place", "word")).groupBy(
         "leaf", "place", "word").count()
+    parts = met.select("leaf", "part").distinct()
     fields = votes.groupBy("leaf", "place").agg(
         F.max_by("word", F.struct("count", "word")).alias("word"), F.max("count").alias("most"),
         F.sum("count").alias("all"))
     templates = fields.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", F.when(
         F.col("most") * 2 > F.col("all"), F.col("word")).alias("word")))).alias("fields"))
     same = F.zip_with("words", "fields", lambda a, b: F.coalesce(a == b["word"], F.lit(False)))
-    following = met.join(templates, "leaf").where(
+    following = met.join(parts.join(templates, "leaf"), ["leaf", "part"]).where(
         F.size(F.filter(same, lambda x: x)) >= agreement * F.size("words")).select(
         "identity", "line", F.size("words").alias("n_words"), F.col("leaf").alias("template"))
     recurring = following.select("template", "identity").distinct().groupBy("template").count().where(
