@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feira.session import materialize_once
 from feira.sources.tables import table_path
 
-LEADING = 3  # leading words that a line is sorted by; lines with fewer are left alone
+LEADING = 3  # leading words that a line is sorted by; a line with fewer is sorted by all it has
 PART = 2_000  # lines of a leaf, about, that are compared with its template in one task
 
 
@@ -31,12 +31,10 @@ def template_lines(documents: DataFrame, *, text: str = "text", key: str = "doc_
     """
     words = F.filter(F.split(F.col("content"), r"[\s]+"), lambda x: x != "")
     leading = F.transform(F.slice("words", 1, LEADING), lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x))
-    # Tells lines that are too short without splitting them.
-    enough = rf"^\s*+(?:\S++\s++){{{LEADING - 1}}}\S"
     lines = documents.select(
         F.xxhash64(F.col(key), F.col(text)).alias("identity"),
         F.posexplode(F.split(F.col(text), "\n")).alias("line", "content")).select(
-        "identity", "line", "content").where(F.col("content").rlike(enough)).select(
+        "identity", "line", "content").where(F.col("content").rlike(r"\S")).select(
         "identity", "line", words.alias("words")).select(
         "identity", "line", F.xxhash64(F.size("words"), F.array_join(leading, " ")).alias("leaf"),
         F.transform("words", lambda x: F.hash(x)).alias("words"))

@@ -173,6 +173,15 @@ def test_template_lines_are_dropped(spark, empty):
     assert line_templates.drop_template_lines(empty).count() == 0
 
 
+def test_recurring_lines_of_one_or_two_words_are_dropped(spark):
+    draw = random.Random(6)
+    own = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(12)) for _ in range(12)]
+    docs = spark.createDataFrame([(k, f"Advertisement\n{x}\n Read more\nonly{x[:5]}", "s", None)
+                                  for k, x in enumerate(own)], SCHEMA)
+    got = {x.doc_id: x.text for x in line_templates.drop_template_lines(docs).collect()}
+    assert got == {k: f"{x}\nonly{x[:5]}" for k, x in enumerate(own)}
+
+
 def test_mix_reaches_target_weights(spark, empty):
     rows = [(k, "x" * 99, "large" if k % 10 else None, None) for k in range(20_000)]
     docs = spark.createDataFrame(rows, SCHEMA)
