@@ -5,7 +5,8 @@ leading words, where words with digits count as variable.  The lines that meet
 in a leaf vote on the word at each place.  Places where no word has a majority
 are variable fields, the others make up the template.  Lines that agree with
 the template follow it, and a template that enough documents follow is
-boilerplate.  All of it is DataFrame code.
+boilerplate.  Copies of a document count as one, so text is not boilerplate
+for having been copied whole.  All of it is DataFrame code.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.llm.copies import copied_texts, text_identity
 from feira.session import materialize_once
 from feira.sources.tables import table_path
 
@@ -20,19 +22,20 @@ LEADING = 3  # leading words that a line is sorted by; a line with fewer is sort
 PART = 2_000  # lines of a leaf, about, that are compared with its template in one task
 
 
-def template_lines(documents: DataFrame, *, text: str = "text", key: str = "doc_id",
+def template_lines(documents: DataFrame, *, text: str = "text",
                    min_documents: int = 10, agreement: float = 0.7) -> DataFrame:
     """Lines that follow a template of at least ``min_documents`` documents.
 
     A line follows the template of its leaf if at least the share
-    ``agreement`` of its words stand in the template.  Returns ``identity`` (a
-    hash of the document's key and text), ``line`` (from 0), ``n_words`` and
+    ``agreement`` of its words stand in the template.  Documents that are
+    copies of one another, but for a few words, count as one.  Returns
+    ``identity`` (a hash of the document's text), ``line`` (from 0), ``n_words`` and
     ``template`` (a number for each template).
     """
     words = F.filter(F.split(F.col("content"), r"[\s]+"), lambda x: x != "")
     leading = F.transform(F.slice("words", 1, LEADING), lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x))
     lines = documents.select(
-        F.xxhash64(F.col(key), F.col(text)).alias("identity"),
+        text_identity(text).alias("identity"),
         F.posexplode(F.split(F.col(text), "\n")).alias("line", "content")).select(
         "identity", "line", "content").where(F.col("content").rlike(r"\S")).select(
         "identity", "line", words.alias("words")).select(
@@ -56,30 +59,26 @@ def template_lines(documents: DataFrame, *, text: str = "text", key: str = "doc_
     following = met.join(parts.join(templates, "leaf"), ["leaf", "part"]).where(
         F.size(F.filter(same, lambda x: x)) >= agreement * F.size("words")).select(
         "identity", "line", F.size("words").alias("n_words"), F.col("leaf").alias("template"))
-    recurring = following.select("template", "identity").distinct().groupBy("template").count().where(
+    holders = following.select("template", "identity").distinct().join(
+        copied_texts(documents, text=text), "identity", "left").select(
+        "template", F.coalesce("original", "identity").alias("original"))
+    recurring = holders.distinct().groupBy("template").count().where(
         F.col("count") >= min_documents).select("template")
     return following.join(recurring, "template")
 
 
-def drop_template_lines(documents: DataFrame, *, text: str = "text", key: str = "doc_id",
-                        most: float = 0.5, **options) -> DataFrame:
+def drop_template_lines(documents: DataFrame, *, text: str = "text", **options) -> DataFrame:
     """Documents without the lines that follow a recurring template.
 
-    A document of which such lines hold more than the share ``most`` of the
-    words is itself a copy of others.  It stays whole, for deduplication by
-    document to decide.  No document is dropped; null and empty texts and all
-    other columns stay as they are.
+    No document is dropped: one that holds nothing else keeps an empty text.
+    Null and empty texts and all other columns stay as they are.
     """
-    found = template_lines(documents, text=text, key=key, **options)
-    drops = found.distinct().groupBy("identity").agg(
-        F.collect_set("line").alias("_lines"), F.sum("n_words").alias("_words"))
-    joined = documents.withColumn("_identity", F.xxhash64(F.col(key), F.col(text))).join(
+    found = template_lines(documents, text=text, **options)
+    drops = found.groupBy("identity").agg(F.collect_set("line").alias("_lines"))
+    joined = documents.withColumn("_identity", text_identity(text)).join(
         drops, F.col("_identity") == F.col("identity"), "left")
-    lines = F.split(F.col(text), "\n")
-    n_words = F.size(F.filter(F.split(F.col(text), r"[\s]+"), lambda x: x != ""))
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_lines", i)), "\n")
-    cleaned = F.when(F.col("_lines").isNotNull() & (F.col("_words") <= most * n_words), kept).otherwise(
-        F.col(text))
+    kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains("_lines", i)), "\n")
+    cleaned = F.when(F.col("_lines").isNotNull(), kept).otherwise(F.col(text))
     return joined.select(*(cleaned.alias(c) if c == text else documents[c] for c in documents.columns))
 
 

@@ -182,6 +182,25 @@ def test_recurring_lines_of_one_or_two_words_are_dropped(spark):
     assert got == {k: f"{x}\nonly{x[:5]}" for k, x in enumerate(own)}
 
 
+def test_boilerplate_goes_whatever_its_share_and_copied_documents_stay(spark):
+    draw = random.Random(8)
+
+    def body(n: int) -> list[str]:
+        return ["".join(draw.choices("abcdefgh", k=5)) for _ in range(n)]
+
+    menu = " ".join(body(30))
+    own = {k: " ".join(body(6)) for k in range(12)}
+    copied = [body(40), body(40)]
+    edited = {}
+    for k in range(20, 40):  # copies with one word of their own
+        last = [*copied[1]]
+        last[draw.randrange(5, 40)] = f"edit{k}"
+        edited[k] = "\n".join(" ".join(x) for x in (copied[0], last))
+    rows = [*((k, f"{menu}\n{x}", "s", None) for k, x in own.items()), *((k, x, "s", None) for k, x in edited.items())]
+    got = {x.doc_id: x.text for x in line_templates.drop_template_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == own | edited
+
+
 def test_mix_reaches_target_weights(spark, empty):
     rows = [(k, "x" * 99, "large" if k % 10 else None, None) for k in range(20_000)]
     docs = spark.createDataFrame(rows, SCHEMA)
