@@ -1,7 +1,7 @@
 """Lines that follow a template which recurs across documents, found with a log-template tree.
 
 The tree has a fixed depth: a line goes down by its number of words and by its
-leading words, where words with digits count as variable.  The lines that meet
+leading words; words with digits count as variable.  The lines that meet
 in a leaf vote on the word at each place.  Places where no word has a majority
 are variable fields, the others make up the template.  Lines that agree with
 the template follow it, and a template that enough documents follow is
@@ -19,6 +19,8 @@ from feira.session import materialize_once
 from feira.sources.tables import table_path
 
 LEADING = 3  # leading words that a line is sorted by; a line with fewer is sorted by all it has
+TELLING = 0.3  # least share of words without digits in a line whose words with digits are variable
+FIXED = 0.5  # least share of fixed places after the leading words, so that prose is no template
 PART = 2_000  # lines of a leaf, about, that are compared with its template in one task
 
 
@@ -26,20 +28,23 @@ def template_lines(documents: DataFrame, *, text: str = "text",
                    min_documents: int = 10, agreement: float = 0.7) -> DataFrame:
     """Lines that follow a template of at least ``min_documents`` documents.
 
-    A line follows the template of its leaf if at least the share
-    ``agreement`` of its words stand in the template.  Documents that are
+    A line follows the template of its leaf if it has at least the share
+    ``agreement`` of the words at the template's fixed places; what stands in
+    variable places does not matter.  Documents that are
     copies of one another, but for a few words, count as one.  Returns
     ``identity`` (a hash of the document's text), ``line`` (from 0), ``n_words`` and
     ``template`` (a number for each template).
     """
-    words = F.filter(F.split(F.col("content"), r"[\s]+"), lambda x: x != "")
-    leading = F.transform(F.slice("words", 1, LEADING), lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x))
+    split = F.filter(F.split("content", r"\s+"), lambda x: x != "")
+    masked = F.transform("words", lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x))
+    telling = F.size(F.filter(masked, lambda x: x != "*")) >= TELLING * F.size("words")
     lines = documents.select(
         text_identity(text).alias("identity"),
-        F.posexplode(F.split(F.col(text), "\n")).alias("line", "content")).select(
-        "identity", "line", "content").where(F.col("content").rlike(r"\S")).select(
-        "identity", "line", words.alias("words")).select(
-        "identity", "line", F.xxhash64(F.size("words"), F.array_join(leading, " ")).alias("leaf"),
+        F.posexplode(F.split(F.col(text), "\n")).alias("line", "content")).where(
+        F.col("content").rlike(r"\S")).select("identity", "line", "content", split.alias("words")).select(
+        "identity", "line", F.when(F.col("content").rlike("[0-9]") & telling, masked).otherwise(
+            F.col("words")).alias("words")).select(
+        "identity", "line", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"),
         F.transform("words", lambda x: F.hash(x)).alias("words"))
     common = lines.groupBy("leaf", "identity").agg(F.count("*").alias("n")).groupBy("leaf").agg(
         F.count("*").alias("documents"), F.ceil(F.sum("n") / PART).cast("int").alias("parts")).where(
@@ -53,12 +58,15 @@ def template_lines(documents: DataFrame, *, text: str = "text",
     fields = votes.groupBy("leaf", "place").agg(
         F.max_by("word", F.struct("count", "word")).alias("word"), F.max("count").alias("most"),
         F.sum("count").alias("all"))
-    templates = fields.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", F.when(
-        F.col("most") * 2 > F.col("all"), F.col("word")).alias("word")))).alias("fields"))
+    word = F.when((F.col("place") >= LEADING) & (F.col("most") * 2 > F.col("all")), F.col("word"))
+    templates = fields.groupBy("leaf").agg(
+        F.array_sort(F.collect_list(F.struct("place", word.alias("word")))).alias("fields"),
+        F.count(word).alias("fixed"), F.count("*").alias("n_words")).where(
+        F.col("fixed") >= FIXED * (F.col("n_words") - LEADING))
     same = F.zip_with("words", "fields", lambda a, b: F.coalesce(a == b["word"], F.lit(False)))
     following = met.join(parts.join(templates, "leaf"), ["leaf", "part"]).where(
-        F.size(F.filter(same, lambda x: x)) >= agreement * F.size("words")).select(
-        "identity", "line", F.size("words").alias("n_words"), F.col("leaf").alias("template"))
+        F.size(F.filter(same, lambda x: x)) >= agreement * F.col("fixed")).select(
+        "identity", "line", "n_words", F.col("leaf").alias("template"))
     holders = following.select("template", "identity").distinct().join(
         copied_texts(documents, text=text), "identity", "left").select(
         "template", F.coalesce("original", "identity").alias("original"))

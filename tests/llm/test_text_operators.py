@@ -201,6 +201,15 @@ def test_boilerplate_goes_whatever_its_share_and_copied_documents_stay(spark):
     assert got == own | edited
 
 
+def test_templates_of_mostly_variable_words_are_found(spark):
+    draw = random.Random(9)
+    names = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(400)]
+    own = {k: f"It is the {' '.join(names[k * 12:k * 12 + 12])}\n{k} {k + 1}" for k in range(24)}
+    docs = spark.createDataFrame([(k, f"Page {k} of {k + 7}\n{x}\nPosted on {k} {names[-k - 1]} 20{k} by {names[k]}", "s", None)
+                                  for k, x in own.items()], SCHEMA)
+    assert {x.doc_id: x.text for x in line_templates.drop_template_lines(docs).collect()} == own
+
+
 def test_mix_reaches_target_weights(spark, empty):
     rows = [(k, "x" * 99, "large" if k % 10 else None, None) for k in range(20_000)]
     docs = spark.createDataFrame(rows, SCHEMA)
