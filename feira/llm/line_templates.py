@@ -1,10 +1,12 @@
 """Lines that follow a template which recurs across documents, found with a log-template tree.
 
 The tree has a fixed depth: a line goes down by its number of words and by its
-leading words; words with digits count as variable.  The lines that meet
-in a leaf vote on the word at each place.  Places where no word has a majority
-are variable fields, the others make up the template.  Lines that agree with
-the template follow it, and a template that enough documents follow is
+leading words; words with digits count as variable.  Equal lines of a leaf that
+enough documents have are templates of their own.  The others branch by the
+word that most lines of the leaf share with them, and the lines of a branch
+vote on the word at each place.  Places where no word has a majority are
+variable fields, the others make up the template.  Lines that agree with the
+template follow it, and a template that enough documents follow is
 boilerplate.  Copies of a document count as one, so text is not boilerplate
 for having been copied whole.  All of it is DataFrame code.
 """
@@ -28,7 +30,7 @@ def template_lines(documents: DataFrame, *, text: str = "text",
                    min_documents: int = 10, agreement: float = 0.7) -> DataFrame:
     """Lines that follow a template of at least ``min_documents`` documents.
 
-    A line follows the template of its leaf if it has at least the share
+    A line follows the template of its branch if it has at least the share
     ``agreement`` of the words at the template's fixed places; what stands in
     variable places does not matter.  Documents that are
     copies of one another, but for a few words, count as one.  Returns
@@ -46,33 +48,58 @@ def template_lines(documents: DataFrame, *, text: str = "text",
             F.col("words")).alias("words")).select(
         "identity", "line", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"),
         F.transform("words", lambda x: F.hash(x)).alias("words"))
-    common = lines.groupBy("leaf", "identity").agg(F.count("*").alias("n")).groupBy("leaf").agg(
-        F.count("*").alias("documents"), F.ceil(F.sum("n") / PART).cast("int").alias("parts")).where(
-        F.col("documents") >= min_documents).select("leaf", "parts")
-    # A leaf may hold a large share of all lines, so they are dealt over parts of it.
-    met = materialize_once(lines.join(common, "leaf").withColumn(
-        "part", F.pmod(F.xxhash64("identity", "line"), F.col("parts")).cast("int")))
-    votes = met.select("leaf", F.posexplode("words").alias("place", "word")).groupBy(
-        "leaf", "place", "word").count()
-    parts = met.select("leaf", "part").distinct()
-    fields = votes.groupBy("leaf", "place").agg(
+    common = lines.groupBy("leaf", "identity").agg(F.lit(1)).groupBy("leaf").count().where(
+        F.col("count") >= min_documents).select("leaf")
+    met = materialize_once(lines.join(common, "leaf").withColumn("template", F.xxhash64("leaf", "words")))
+    copies = copied_texts(documents, text=text)
+    forms = materialize_once(_recurring(met, copies, min_documents))
+    rest = met.join(forms, "template", "left_anti").select("identity", "line", "leaf", "words").distinct()
+    following = _following(_branches(materialize_once(rest)), agreement)
+    columns = ["identity", "line", F.size("words").alias("n_words"), "template"]
+    return met.join(forms, "template").select(*columns).unionAll(
+        following.join(_recurring(following, copies, min_documents), "template").select(*columns))
+
+
+def _recurring(lines: DataFrame, copies: DataFrame, min_documents: int) -> DataFrame:
+    """Each ``template`` whose lines stand in enough documents that are no copies of one another."""
+    return lines.select("template", "identity").distinct().join(copies, "identity", "left").select(
+        "template", F.coalesce("original", "identity").alias("original")).distinct().groupBy(
+        "template").count().where(F.col("count") >= min_documents).select("template")
+
+
+def _branches(lines: DataFrame) -> DataFrame:
+    """Lines parted by the word after the leading ones that most lines of the leaf have at its place.
+
+    A branch may hold a large share of all lines, so they are dealt over parts of it.
+    """
+    places = lines.select("identity", "line", "leaf", F.posexplode("words").alias("place", "word")).where(
+        (F.col("place") >= LEADING) & (F.col("word") != F.hash(F.lit("*"))))
+    votes = places.groupBy("leaf", "place", "word").agg(F.count("*").alias("n"))
+    strongest = places.join(votes, ["leaf", "place", "word"]).groupBy("identity", "line").agg(
+        F.max(F.struct("n", "place", "word")).alias("best"))
+    part = F.pmod(F.xxhash64("identity", "line"), F.ceil(F.col("best.n") / PART)).cast("int")
+    return materialize_once(lines.join(strongest, ["identity", "line"]).select(
+        "identity", "line", "words", F.xxhash64("leaf", "best.place", "best.word").alias("template"),
+        part.alias("part")))
+
+
+def _following(lines: DataFrame, agreement: float) -> DataFrame:
+    """Lines that agree with the template that their branch votes for."""
+    votes = lines.select("template", F.posexplode("words").alias("place", "word")).groupBy(
+        "template", "place", "word").count()
+    fields = votes.groupBy("template", "place").agg(
         F.max_by("word", F.struct("count", "word")).alias("word"), F.max("count").alias("most"),
         F.sum("count").alias("all"))
     word = F.when((F.col("place") >= LEADING) & (F.col("most") * 2 > F.col("all")), F.col("word"))
-    templates = fields.groupBy("leaf").agg(
+    templates = fields.groupBy("template").agg(
         F.array_sort(F.collect_list(F.struct("place", word.alias("word")))).alias("fields"),
         F.count(word).alias("fixed"), F.count("*").alias("n_words")).where(
         F.col("fixed") >= FIXED * (F.col("n_words") - LEADING))
     same = F.zip_with("words", "fields", lambda a, b: F.coalesce(a == b["word"], F.lit(False)))
-    following = met.join(parts.join(templates, "leaf"), ["leaf", "part"]).where(
+    parts = lines.select("template", "part").distinct()
+    return lines.join(parts.join(templates, "template"), ["template", "part"]).where(
         F.size(F.filter(same, lambda x: x)) >= agreement * F.col("fixed")).select(
-        "identity", "line", "n_words", F.col("leaf").alias("template"))
-    holders = following.select("template", "identity").distinct().join(
-        copied_texts(documents, text=text), "identity", "left").select(
-        "template", F.coalesce("original", "identity").alias("original"))
-    recurring = holders.distinct().groupBy("template").count().where(
-        F.col("count") >= min_documents).select("template")
-    return following.join(recurring, "template")
+        "identity", "line", "words", "template")
 
 
 def drop_template_lines(documents: DataFrame, *, text: str = "text", **options) -> DataFrame:

@@ -210,6 +210,18 @@ def test_templates_of_mostly_variable_words_are_found(spark):
     assert {x.doc_id: x.text for x in line_templates.drop_template_lines(docs).collect()} == own
 
 
+def test_several_templates_share_their_leading_words(spark):
+    draw = random.Random(10)
+    names = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(900)]
+    ends = ["by the publisher.", "under applicable law.", "to {} Press"]
+    own = {k: f"All rights reserved {' '.join(names[k * 15:k * 15 + 3])}\n{' '.join(names[k * 15 + 3:k * 15 + 13])}"
+           for k in range(48)}
+    docs = spark.createDataFrame([(k, f"All rights reserved {ends[k % 3].format(*names[k * 15 + 13:])}\n{x}", "s", None)
+                                  for k, x in own.items()], SCHEMA)
+    got = {x.doc_id: x.text for x in line_templates.drop_template_lines(docs, min_documents=12).collect()}
+    assert got == own
+
+
 def test_mix_reaches_target_weights(spark, empty):
     rows = [(k, "x" * 99, "large" if k % 10 else None, None) for k in range(20_000)]
     docs = spark.createDataFrame(rows, SCHEMA)
