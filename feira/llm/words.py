@@ -174,6 +174,16 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def joined_words(words: Words) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All words parted by single spaces, and the byte span of each."""
+    length = words.ends - words.starts + 1
+    ends = np.cumsum(length)
+    places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(words.starts - (ends - length), length)
+    out = np.append(words.data, np.uint8(32))[places]
+    out[ends - 1] = 32
+    return out.tobytes(), ends - length, ends - 1
+
+
 def span_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of the values of each text (0 for a text without words)."""
     sums = np.zeros(len(values) + 1, dtype=np.float64 if values.dtype.kind == "f" else np.int64)
