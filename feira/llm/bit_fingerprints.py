@@ -157,9 +157,12 @@ def _further(mask: int, parts: int) -> list[int]:
 
 
 def _dealt(prints: DataFrame, distance: int) -> DataFrame:
-    """Fingerprints in groups (``mask``, ``fixed``) of bounded size; near ones share at least one group."""
+    """Fingerprints in groups (``mask``, ``fixed``) of bounded size; near ones share at least one group.
+
+    ``prints`` come with the mask 0: one group, in which no bits are fixed yet.
+    """
     spark, masks = prints.sparkSession, [0]
-    done, rest = None, prints.withColumn("mask", F.lit(0).cast("long"))
+    done, rest = None, prints
     while True:
         steps = [(m, x) for m in masks for x in _further(m, distance + 1)]
         masks = sorted({x for _, x in steps})
@@ -195,9 +198,10 @@ def linked_fingerprints(documents: DataFrame, *, key: str = "doc_id", text: str
     signed = materialize_once(with_columns(
         texts, "text", [T.StructField("fingerprint", T.LongType())], lambda batch: [
             fingerprints(split_words(batch.column("text"), SPACED, lower=True), shingle).view(np.int64)]).drop("text"))
-    prints = materialize_once(signed.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("node")))
-    links = _dealt(prints, distance).repartition("mask", "fixed").sortWithinPartitions(
-        "mask", "fixed", "fingerprint").mapInArrow(lambda batches: _joined(batches, distance), "a long, b long")
+    prints = materialize_once(signed.where("id is not null").groupBy("fingerprint").agg(
+        F.min("id").alias("node"), F.lit(0).cast("long").alias("mask")))
+    links = materialize_once(_dealt(prints, distance).repartition("mask", "fixed").sortWithinPartitions(
+        "mask", "fixed", "fingerprint").mapInArrow(lambda batches: _joined(batches, distance), "a long, b long"))
     of_print = prints.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component"))
     return signed.join(of_print, "fingerprint", "left").select(
