@@ -305,3 +305,8 @@ SELECT {_ORDER_COLUMNS}, changed_at AS valid_from,
        lead(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at) AS valid_to
 FROM k
 """
+
+CURRENT_ORDERS = f"""
+SELECT {_ORDER_COLUMNS}, changed_at FROM order_changes
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_seq DESC) = 1
+"""

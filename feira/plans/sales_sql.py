@@ -217,3 +217,13 @@ SELECT category, n AS lines,
        v[CAST(greatest(1, ceil(n * 0.9)) AS BIGINT)] AS p90
 FROM g
 """
+
+SALES_CELLS = f"""
+WITH {_LINES}
+SELECT week_end_date, category, seller_id, count(customer_id) AS number_of_customers,
+       count(order_id) AS number_of_orders, count(delivery_time_in_days) AS delivered_lines,
+       CAST(sum(delivery_time_in_days) AS BIGINT) AS delivery_days,
+       CAST(sum(order_item_id) AS BIGINT) AS item_inventory,
+       sum(freight_value) AS total_transport_price, sum(total_price) AS total_value
+FROM lines GROUP BY ALL
+"""

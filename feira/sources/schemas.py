@@ -8,7 +8,7 @@ cast during staging.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField,
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 
@@ -24,6 +24,10 @@ ORDERS = _schema(
     ("order_delivered_carrier_date", T), ("order_delivered_customer_date", T),
     ("order_estimated_delivery_date", T))
 
+# Versions of orders as they arrive from the shop: what changed when, and the order after the change.
+ORDER_CHANGES = StructType([
+    StructField("change_seq", LongType()), StructField("arrived_at", T), StructField("changed_at", T), *ORDERS.fields])
+
 ORDER_ITEMS = _schema(
     ("order_id", S), ("order_item_id", I), ("product_id", S), ("seller_id", S),
     ("shipping_limit_date", T), ("price", D), ("freight_value", D))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feira.functions.dates import to_day
 from feira.operators.dedupe import first_per_key
 from feira.plans.staging import label_reviews, typed_reviews, with_purchase_date
+from feira.sources.schemas import ORDERS
 from feira.streaming import upsert
 from feira.streaming.sources import run_to_end, start_stateful
 
@@ -85,35 +86,24 @@ def daily_delivered_orders_stream(spark: SparkSession, orders: DataFrame, target
     return upsert.read_current(spark, target, ["purchase_date"])
 
 
-# Order versions: the row whose latest lifecycle event is newest is current;
-# among equally new rows one with a delivery date wins, then the larger row.
-ORDER_VERSION = "_version"
+# The newest change to an order is its current state; of changes at the same moment the last to arrive.
+CHANGE_ORDER = ["changed_at", "change_seq"]
 
 
-def order_version(orders: DataFrame) -> DataFrame:
-    """Orders with a sortable version: (latest event time, delivered) of the row."""
-    latest = F.greatest("order_purchase_timestamp", "order_approved_at",
-                        "order_delivered_carrier_date", "order_delivered_customer_date")
-    return orders.withColumn(ORDER_VERSION, F.struct(
-        latest.alias("at"), F.col("order_delivered_customer_date").isNotNull().alias("delivered")))
+def current_orders(changes: DataFrame) -> DataFrame:
+    """The newest version of every order, taken whole, from changes in any order."""
+    columns = [f.name for f in ORDERS]
+    return first_per_key(changes.select(*columns, *CHANGE_ORDER), ["order_id"], CHANGE_ORDER, descending=True)
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    """Batch form: one current row per order_id (newest version)."""
-    versioned = order_version(orders.where(F.col("order_id").isNotNull()))
-    return first_per_key(versioned, ["order_id"], [ORDER_VERSION],
-                         descending=True).drop(ORDER_VERSION)
-
-
-def start_orders_upsert(orders: DataFrame, target: str, checkpoint: str,
+def start_orders_upsert(changes: DataFrame, target: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Merge arriving order rows into a current-state table keyed by order_id."""
-    versioned = order_version(orders.where(F.col("order_id").isNotNull()))
-    chosen = upsert.chosen_per_key(versioned, ["order_id"], [ORDER_VERSION], descending=True)
-    return upsert.start_upsert(chosen.drop(ORDER_VERSION), target, checkpoint, available_now)
+    """Merge arriving order changes into a table that holds the current state of each order."""
+    return upsert.start_upsert(current_orders(changes), target, checkpoint, available_now)
 
 
-def orders_upsert_stream(spark: SparkSession, orders: DataFrame, target: str,
+def orders_upsert_stream(spark: SparkSession, changes: DataFrame, target: str,
                          checkpoint: str) -> DataFrame:
-    run_to_end(start_orders_upsert(orders, target, checkpoint))
-    return upsert.read_current(spark, target, ["order_id"])
+    """Consume the available changes and return the current orders with the time of their last change."""
+    run_to_end(start_orders_upsert(changes, target, checkpoint))
+    return upsert.read_current(spark, target, ["order_id"]).drop("change_seq")

@@ -7,7 +7,8 @@ import tempfile
 
 import pytest
 
-from feira.sources.schemas import RAW_SCHEMAS
+from feira.sources.schemas import ORDER_CHANGES, RAW_SCHEMAS
+from feira.streaming import parts, sales
 from feira.streaming import staging as streams
 from feira.streaming import upsert
 from feira.streaming.sources import file_stream, run_to_end
@@ -61,14 +62,49 @@ def test_orders_staging_drops_late_repeats_and_counts_days(spark):
 
 def test_orders_upsert_keeps_newest_version(spark):
     run = tempfile.mkdtemp(prefix="run-")
-    delivered = ("o1", "c1", "delivered", ts(1), ts(1, 2), ts(2), ts(6), ts(9))
-    stale = ("o1", "c1", "shipped", ts(1), ts(1, 2), ts(2), None, ts(9))
-    for rows in ([delivered], [stale]):
-        _arrive(spark, run, "shop_orders", rows)
-        stream = file_stream(spark, f"{run}/in/shop_orders", "shop_orders", files_per_trigger=1)
-        run_to_end(streams.start_orders_upsert(stream, f"{run}/out", f"{run}/ck"))
-    rows = upsert.read_current(spark, f"{run}/out", ["order_id"]).collect()
-    assert [(r.order_id, r.order_status) for r in rows] == [("o1", "delivered")]
+    # Made-up changes: number, arrival, time of the change, then the order after it.
+    shipped = (1, ts(2), ts(2), "o1", "c1", "shipped", ts(1), ts(1, 2), ts(2), None, ts(9))
+    canceled = (3, ts(7), ts(6), "o1", None, "canceled", ts(1), None, None, None, ts(9))
+    mistaken = (2, ts(6), ts(6), "o1", "c1", "delivered", ts(1), ts(1, 2), ts(2), ts(6), ts(9))
+    late = (4, ts(20), ts(3), "o1", "c1", "shipped", ts(1), ts(1, 2), ts(3), None, ts(9))
+    for rows in ([shipped], [canceled], [mistaken, late], [canceled]):
+        spark.createDataFrame(rows, ORDER_CHANGES).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        stream = file_stream(spark, f"{run}/in", ORDER_CHANGES, files_per_trigger=1)
+        current = streams.orders_upsert_stream(spark, stream, f"{run}/out", f"{run}/ck")
+    assert [tuple(r) for r in current.collect()] == [(*canceled[3:], canceled[2])]
+
+
+def test_sales_follow_late_orders_lines_and_payments(spark):
+    run = tempfile.mkdtemp(prefix="run-")
+    products = spark.createDataFrame([("p1", "casa")], "product_id string, product_category_name string")
+    names = spark.createDataFrame(
+        [("casa", "home")], "product_category_name string, product_category_name_english string")
+    order = ("o1", "c1", "delivered", ts(1), ts(1), ts(2), ts(5), ts(9))
+    arrivals = [("order_payments", [("o1", 1, "voucher", 1, 5.0)]), ("shop_orders", [order]),
+                ("order_items", [("o1", 1, "p1", "s1", ts(3), 4.0, 1.0)]),
+                ("order_payments", [("o1", 2, "voucher", 1, 2.5)])]
+    tables = ("shop_orders", "order_items", "order_payments")
+    for name in tables:
+        spark.createDataFrame([], RAW_SCHEMAS[name]).write.parquet(f"{run}/{name}")
+    for name, rows in arrivals:
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.mode("append").parquet(f"{run}/{name}")
+        run_to_end(sales.start_sales_fact_stream(
+            *(file_stream(spark, f"{run}/{x}", x) for x in tables), products, names, f"{run}/out", f"{run}/ck",
+            buckets=3))
+    fact = sales.read_sales_fact(spark, f"{run}/out")
+    assert sorted((r.order_id, r.total_price, r.payment_value) for r in fact.collect()) == [
+        ("o1", 5.0, 2.5), ("o1", 5.0, 5.0)]
+
+
+def test_a_repeated_batch_replaces_its_own_parts(spark):
+    run = tempfile.mkdtemp(prefix="run-")
+    batches = [(0, [(1, "a"), (2, "b")]), (1, [(2, "c")]), (1, [(2, "d")])]
+    for number, rows in batches:
+        parts.write_parts(spark.createDataFrame(rows, "k int, v string"), run, "k", number)
+    assert {tuple(r) for r in parts.read_parts(spark, run).select("k", "v").collect()} == {(1, "a"), (2, "d")}
+    assert [r.v for r in parts.read_parts(spark, run, upto=0, values=[2]).collect()] == ["b"]
+    assert parts.read_parts(spark, run, added=True).count() == 3
+    assert parts.read_parts(spark, run, values=[9]) is None
 
 
 def test_compaction_then_more_arrivals(spark):
