@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.operators import profiling
-from feira.plans import dimensions, insights, reviews, staging
+from feira.plans import dimensions, insights, predictions, reviews, staging
 from feira.session import job_folder
 from feira.sources.schemas import RAW_SCHEMAS
 from feira.sources.sinks import overwrite_table
@@ -178,3 +178,24 @@ def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = job_folder(spark, "order_history", source_dir)
     changes = read_table(spark, source_dir, "order_changes")
     return overwrite_table(insights.order_history(changes), f"{folder}/order_history")
+
+
+def delivery_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery days, late share and freight by distance between seller and customer."""
+    src = Sources(spark, source_dir)
+    return insights.delivery_by_distance(_staged_orders(src), src.items, _staged_customers(src), src.sellers,
+                                         src.geolocation)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, with how much more often than by chance."""
+    src = Sources(spark, source_dir)
+    return insights.products_bought_together(src.orders, src.items)
+
+
+def dissatisfied_order_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of a bad review for each order since May 2018, learnt from earlier reviews."""
+    src = Sources(spark, source_dir)
+    fact = reviews.order_review_fact(_staged_orders(src), staging.staged_reviews(src.reviews),
+                                     dimensions.date_dimension(spark))
+    return predictions.dissatisfied_order_risk(fact, src.items)

@@ -18,6 +18,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.plans import predictions
 from feira.plans import sales as plan
 from feira.session import job_folder
 from feira.sources.sinks import overwrite_table
@@ -132,6 +133,12 @@ def delivery_days_exact_quantiles_by_category(spark: SparkSession, source_dir: s
     return plan.delivery_days_exact_quantiles_by_category(_lines(Sources(spark, source_dir)))
 
 
+def category_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected sales value of each category in the four weeks after August 2018."""
+    weekly = plan.weekly_category_sales(_lines(Sources(spark, source_dir)))
+    return predictions.category_sales_forecast(weekly)
+
+
 def main(argv: list[str]) -> None:
     """Command-line entry: build the fact or the rollup."""
     from feira.session import build_session

@@ -11,13 +11,14 @@ where the report allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions import dates
 from feira.functions.labels import delay_bucket
 from feira.functions.numbers import int_mean, money, money_sum, ratio, round_money
-from feira.operators.joins import lookup_join
+from feira.operators.joins import lookup_join, semi_join
+from feira.session import materialize_once
 
 DELIVERED = "delivered"
 
@@ -380,3 +381,81 @@ def order_history(changes: DataFrame) -> DataFrame:
         ~F.col("_order").eqNullSafe(F.col("_before")))
     return states.select("_order.*", F.col("changed_at").alias("valid_from"),
                          F.lead("changed_at").over(in_time).alias("valid_to"))
+
+
+EARTH_RADIUS_KM = 6371
+
+
+def _distance_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+    """Great-circle distance between two points given in degrees."""
+    a, b = F.radians(lat_a), F.radians(lat_b)
+    half = (F.pow(F.sin((b - a) / 2), 2)
+            + F.cos(a) * F.cos(b) * F.pow(F.sin((F.radians(lng_b) - F.radians(lng_a)) / 2), 2))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
+
+
+def delivery_by_distance(staged_orders: DataFrame, items: DataFrame, staged_customers: DataFrame,
+                         sellers: DataFrame, geolocation: DataFrame, step_km: int = 100) -> DataFrame:
+    """Delivery days, late share and freight of delivered lines by distance from seller to customer.
+
+    Places are the mean points of zip prefixes.  Prefixes have five digits, so
+    their points are few however many rows the geolocation table has.  Lines
+    between unknown places form a group of their own.
+    """
+    points = materialize_once(geolocation_zip_centroids(geolocation).where("zip_code_prefix IS NOT NULL").select(
+        F.col("zip_code_prefix").alias("zip"), "mean_lat", "mean_lng"))
+
+    def placed(df: DataFrame, zip_col: str, name: str) -> DataFrame:
+        near = points.select(F.col("zip").alias(zip_col), F.col("mean_lat").alias(f"{name}_lat"),
+                             F.col("mean_lng").alias(f"{name}_lng"))
+        return lookup_join(df, near, zip_col, "left")
+
+    orders = _delivered(staged_orders).where(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id", "customer_id",
+        dates.delivery_days("order_purchase_timestamp", "order_delivered_customer_date").alias("_days"),
+        (dates.delay_days("order_estimated_delivery_date", "order_delivered_customer_date") >= 1)
+        .cast("int").alias("_late"))
+    homes = placed(staged_customers.select("customer_id", "customer_zip_code_prefix"),
+                   "customer_zip_code_prefix", "_to").drop("customer_zip_code_prefix")
+    shops = placed(sellers.select("seller_id", "seller_zip_code_prefix"),
+                   "seller_zip_code_prefix", "_from").drop("seller_zip_code_prefix")
+    lines = items.distinct().select("order_id", "seller_id", "freight_value").join(orders, "order_id").join(
+        homes, "customer_id")
+    distance = _distance_km("_from_lat", "_from_lng", "_to_lat", "_to_lng")
+    return (lookup_join(lines, shops, "seller_id", "left", bound=sellers)
+            .groupBy((F.floor(distance / step_km) * step_km).cast("int").alias("distance_from_km"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.avg("_days").alias("avg_delivery_days"),
+                 F.avg("_late").alias("late_share"), F.avg("freight_value").alias("avg_freight")))
+
+
+BASKET_PART = 1000  # products of an order that meet in one group
+
+
+def products_bought_together(orders: DataFrame, items: DataFrame, part: int = BASKET_PART) -> DataFrame:
+    """Pairs of products of the same delivered order, and how much more often than by chance they meet.
+
+    Most orders hold a few products, whose pairs are built at once.  A larger
+    order is cut into parts of about ``part`` products, and every two parts meet
+    in a group of their own, so no task builds all pairs of a large order.
+    """
+    baskets = materialize_once(semi_join(
+        items.where(F.col("product_id").isNotNull()).select("order_id", "product_id"),
+        orders.where(F.col("order_status") == DELIVERED).select("order_id"), "order_id").distinct())
+    parts = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("_parts"))
+    total = parts.count()
+    own = F.pmod(F.xxhash64("product_id"), F.col("_parts")).cast("int")
+    placed = baskets.join(parts.where("_parts > 0"), "order_id").withColumn("_own", own)
+    lower = placed.select("order_id", F.col("product_id").alias("_a"), F.col("_own").alias("_low"),
+                          F.explode(F.sequence("_own", F.col("_parts") - 1)).alias("_high"))
+    upper = placed.select("order_id", F.col("product_id").alias("_b"), F.col("_own").alias("_high"),
+                          F.explode(F.sequence(F.lit(0), "_own")).alias("_low"))
+    pairs = lower.join(upper, ["order_id", "_low", "_high"]).where(
+        (F.col("_low") < F.col("_high")) | (F.col("_a") < F.col("_b"))).groupBy(
+        F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b")).agg(
+        F.count(F.lit(1)).alias("orders"))
+    holding = materialize_once(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")))
+    for name in ("a", "b"):
+        pairs = lookup_join(pairs, holding.select(F.col("product_id").alias(f"product_{name}"),
+                                                  F.col("n").alias(f"orders_{name}")), f"product_{name}")
+    return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b", (
+        F.col("orders") * F.lit(float(total)) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))

@@ -310,3 +310,41 @@ CURRENT_ORDERS = f"""
 SELECT {_ORDER_COLUMNS}, changed_at FROM order_changes
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_seq DESC) = 1
 """
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH b AS (
+    SELECT DISTINCT order_id, product_id FROM order_items
+    WHERE product_id IS NOT NULL
+      AND order_id IN (SELECT order_id FROM shop_orders WHERE order_status = 'delivered')
+), h AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders,
+       any_value(hx.n) AS orders_a, any_value(hy.n) AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM b) / (any_value(hx.n) * any_value(hy.n)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN h hx ON hx.product_id = x.product_id JOIN h hy ON hy.product_id = y.product_id
+GROUP BY 1, 2
+"""
+
+DELIVERY_BY_DISTANCE = f"""
+WITH p AS (
+    SELECT geolocation_zip_code_prefix AS zip, radians(avg(geolocation_lat)) AS lat,
+           radians(avg(geolocation_lng)) AS lng
+    FROM geolocation GROUP BY 1
+), l AS (
+    SELECT sin(f.lat) * sin(t.lat) + cos(f.lat) * cos(t.lat) * cos(f.lng - t.lng) AS cosine,
+           6371 * acos(CASE WHEN cosine > 1 THEN 1 ELSE cosine END) AS km,
+           CAST(order_delivered_customer_date AS DATE) - CAST(order_purchase_timestamp AS DATE) AS days,
+           CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE) AS late,
+           freight_value
+    FROM (SELECT DISTINCT * FROM order_items) i
+    JOIN ({STAGED_ORDERS}) o ON o.order_id = i.order_id AND o.order_status = 'delivered'
+                            AND o.order_delivered_customer_date IS NOT NULL
+    JOIN ({STAGED_CUSTOMERS}) c ON c.customer_id = o.customer_id
+    LEFT JOIN sellers s ON s.seller_id = i.seller_id
+    LEFT JOIN p t ON t.zip = c.customer_zip_code_prefix
+    LEFT JOIN p f ON f.zip = s.seller_zip_code_prefix
+)
+SELECT CAST(floor(km / 100) * 100 AS INTEGER) AS distance_from_km, count(*) AS lines,
+       avg(days) AS avg_delivery_days, avg(CAST(late AS INTEGER)) AS late_share, avg(freight_value) AS avg_freight
+FROM l GROUP BY 1
+"""

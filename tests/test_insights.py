@@ -6,6 +6,7 @@ import pytest
 from table_comparison import assert_same_rows, duck
 
 from feira.jobs import insights as jobs
+from feira.plans import insights as plans
 from feira.plans import insights_sql as sql
 
 CASES = [
@@ -32,6 +33,8 @@ CASES = [
     ("customer_retention_cohorts", sql.CUSTOMER_RETENTION_COHORTS),
     ("delay_score_correlation", sql.DELAY_SCORE_CORRELATION),
     ("order_history", sql.ORDER_HISTORY),
+    ("products_bought_together", sql.PRODUCTS_BOUGHT_TOGETHER),
+    ("delivery_by_distance", sql.DELIVERY_BY_DISTANCE),
 ]
 
 
@@ -54,3 +57,15 @@ def test_monthly_buyers_within_error(spark, request, folder):
     for month, want in exact.items():
         got = approx[month]
         assert abs(got - want) <= (2 if want < 40 else 0.05 * want), (month, got, want)
+
+
+def test_pairs_of_a_large_order_are_built_in_parts(spark):
+    orders = spark.createDataFrame([("o1", "delivered"), ("o2", "delivered"), ("o3", "shipped")],
+                                   "order_id string, order_status string")
+    lines = [("o1", f"p{k:02d}") for k in range(50)] * 2 + [("o2", "p00"), ("o2", "p49"), ("o3", "p01"), ("o2", None)]
+    items = spark.createDataFrame(lines, "order_id string, product_id string")
+    got = {(r.product_a, r.product_b): r for r in plans.products_bought_together(orders, items, part=7).collect()}
+    assert len(got) == 50 * 49 // 2 and all(a < b for a, b in got)
+    both = got["p00", "p49"]
+    assert (both.orders, both.orders_a, both.orders_b, both.lift) == (2, 2, 2, 1.0)
+    assert got["p01", "p02"].lift == 2.0
