@@ -1,8 +1,8 @@
 """Groups of texts that are copies of one another but for a few words, in DataFrame code.
 
-Each text gets the least hash of its words under several hash functions.  Two
-texts agree in about as many of these values as the share of words they have
-in common.  Texts that agree in a whole band of values are compared with one
+The hash of a word throws it into one of several places, and each place keeps
+its least hash.  Two texts agree in about as many of these values as the share
+of words they have in common.  Texts that agree in a whole band of values are compared with one
 of them, and those alike in most values are linked.
 """
 
@@ -26,16 +26,28 @@ def text_identity(text: str) -> Column:
     return F.xxhash64(F.col(text))
 
 
+def _place(value: Column) -> Column:
+    """The place of a 32-bit hash: equal ranges of hashes, in ascending order."""
+    return F.shiftright((value.cast("long") + (1 << 31)) * VALUES, 32)
+
+
 def copied_texts(documents: DataFrame, *, text: str = "text") -> DataFrame:
     """Texts that have copies with other words here and there.
 
     Returns their ``identity`` and ``original``, the identity that stands for
     the whole group.  Texts without such copies have no row.
     """
-    words = documents.select(text_identity(text).alias("identity"), F.explode(F.split(F.col(text), r"\s+")).alias(
-        "word")).where("word <> ''").select("identity", F.xxhash64("word").alias("word"))
-    least = words.groupBy("identity").agg(*(F.min(F.hash("word", F.lit(k))).alias(f"v{k}") for k in range(VALUES)))
-    signed = materialize_once(least.select("identity", F.array(*(f"v{k}" for k in range(VALUES))).alias("values")))
+    words = F.array_remove(F.split(F.col(text), r"\s+"), "")
+    hashed = documents.select(text_identity(text).alias("identity"), F.sort_array(
+        F.transform(words, lambda x: F.hash(x))).alias("hashes")).where(F.size("hashes") > 0)
+    least = hashed.select("identity", F.filter("hashes", lambda x, k: (k == 0) | (
+        _place(x) != _place(F.get("hashes", k - 1)))).alias("least"))
+    # A text of few words leaves places empty; those take the value of the next place that has one.
+    filled = F.transform(F.sequence(F.lit(0), F.lit(VALUES - 1)), lambda k: F.coalesce(
+        F.get(F.filter("least", lambda x: _place(x) >= k), F.lit(0)), F.get("least", F.lit(0))))
+    signed = materialize_once(least.select("identity", F.when(
+        F.size("least") == VALUES, F.col("least")).otherwise(filled).alias("values")).groupBy("identity").agg(
+        F.first("values").alias("values")))
     bands = signed.select("identity", "values", F.explode(F.array(*(
         F.xxhash64(F.lit(k), *(F.col("values")[i] for i in band)) for k, band in enumerate(_BANDS)))).alias("band"))
     # Each band has a centre of its own, so a stranger in one band does not part a group.

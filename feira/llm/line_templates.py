@@ -40,9 +40,9 @@ def template_lines(documents: DataFrame, *, text: str = "text",
     split = F.filter(F.split("content", r"\s+"), lambda x: x != "")
     masked = F.transform("words", lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x))
     telling = F.size(F.filter(masked, lambda x: x != "*")) >= TELLING * F.size("words")
-    lines = documents.select(
-        text_identity(text).alias("identity"),
-        F.posexplode(F.split(F.col(text), "\n")).alias("line", "content")).where(
+    # The identity comes first, or it would be hashed again for every line.
+    lines = documents.select(text_identity(text).alias("identity"), F.split(F.col(text), "\n").alias("lines")).select(
+        "identity", F.posexplode("lines").alias("line", "content")).where(
         F.col("content").rlike(r"\S")).select("identity", "line", "content", split.alias("words")).select(
         "identity", "line", F.when(F.col("content").rlike("[0-9]") & telling, masked).otherwise(
             F.col("words")).alias("words")).select(
