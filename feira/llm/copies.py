@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from feira.llm.components import connected_components
 from feira.session import materialize_once
 
-VALUES = 40  # least hashes of a text
-ALIKE = 35  # equal values that make two texts copies
+VALUES = 32  # least hashes of a text
+ALIKE = 28  # equal values that make two texts copies
 _BANDS = [random.Random(k).sample(range(VALUES), 6) for k in range(8)]
 
 
@@ -27,8 +27,8 @@ def text_identity(text: str) -> Column:
 
 
 def _place(value: Column) -> Column:
-    """The place of a 32-bit hash: equal ranges of hashes, in ascending order."""
-    return F.shiftright((value.cast("long") + (1 << 31)) * VALUES, 32)
+    """The place of a 32-bit hash, from -VALUES / 2 on: its leading bits."""
+    return F.shiftright(value, 32 - VALUES.bit_length() + 1)
 
 
 def copied_texts(documents: DataFrame, *, text: str = "text") -> DataFrame:
@@ -43,7 +43,7 @@ def copied_texts(documents: DataFrame, *, text: str = "text") -> DataFrame:
     least = hashed.select("identity", F.filter("hashes", lambda x, k: (k == 0) | (
         _place(x) != _place(F.get("hashes", k - 1)))).alias("least"))
     # A text of few words leaves places empty; those take the value of the next place that has one.
-    filled = F.transform(F.sequence(F.lit(0), F.lit(VALUES - 1)), lambda k: F.coalesce(
+    filled = F.transform(F.sequence(F.lit(-VALUES // 2), F.lit(VALUES // 2 - 1)), lambda k: F.coalesce(
         F.get(F.filter("least", lambda x: _place(x) >= k), F.lit(0)), F.get("least", F.lit(0))))
     signed = materialize_once(least.select("identity", F.when(
         F.size("least") == VALUES, F.col("least")).otherwise(filled).alias("values")).groupBy("identity").agg(

@@ -23,6 +23,7 @@ from feira.sources.tables import table_path
 LEADING = 3  # leading words that a line is sorted by; a line with fewer is sorted by all it has
 TELLING = 0.3  # least share of words without digits in a line whose words with digits are variable
 FIXED = 0.5  # least share of fixed places after the leading words, so that prose is no template
+SENT = 1_000_000  # leaves that are sent to all workers; more of them are joined by a shuffle
 PART = 2_000  # lines of a leaf, about, that are compared with its template in one task
 
 
@@ -37,7 +38,7 @@ def template_lines(documents: DataFrame, *, text: str = "text",
     ``identity`` (a hash of the document's text), ``line`` (from 0), ``n_words`` and
     ``template`` (a number for each template).
     """
-    split = F.filter(F.split("content", r"\s+"), lambda x: x != "")
+    split = F.array_remove(F.split("content", r"\s+"), "")
     masked = F.transform("words", lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x))
     telling = F.size(F.filter(masked, lambda x: x != "*")) >= TELLING * F.size("words")
     # The identity comes first, or it would be hashed again for every line.
@@ -48,8 +49,10 @@ def template_lines(documents: DataFrame, *, text: str = "text",
             F.col("words")).alias("words")).select(
         "identity", "line", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"),
         F.transform("words", lambda x: F.hash(x)).alias("words"))
-    common = lines.groupBy("leaf", "identity").agg(F.lit(1)).groupBy("leaf").count().where(
-        F.col("count") >= min_documents).select("leaf")
+    common = materialize_once(lines.groupBy("leaf", "identity").agg(F.lit(1)).groupBy("leaf").count().where(
+        F.col("count") >= min_documents).select("leaf"))
+    if common.count() <= SENT:
+        common = F.broadcast(common)  # or all lines are shuffled to find the few that have company
     met = materialize_once(lines.join(common, "leaf").withColumn("template", F.xxhash64("leaf", "words")))
     copies = copied_texts(documents, text=text)
     forms = materialize_once(_recurring(met, copies, min_documents))
