@@ -40,8 +40,9 @@ def copied_texts(documents: DataFrame, *, text: str = "text") -> DataFrame:
     words = F.array_remove(F.split(F.col(text), r"\s+"), "")
     hashed = documents.select(text_identity(text).alias("identity"), F.sort_array(
         F.transform(words, lambda x: F.hash(x))).alias("hashes")).where(F.size("hashes") > 0)
-    least = hashed.select("identity", F.filter("hashes", lambda x, k: (k == 0) | (
-        _place(x) != _place(F.get("hashes", k - 1)))).alias("least"))
+    # In ascending order, a place begins where the leading bits change.
+    least = hashed.select("identity", F.concat(F.slice("hashes", 1, 1), F.filter("hashes", lambda x, k: _place(
+        x.bitwiseXOR(F.get("hashes", k - 1))) != 0)).alias("least"))
     # A text of few words leaves places empty; those take the value of the next place that has one.
     filled = F.transform(F.sequence(F.lit(-VALUES // 2), F.lit(VALUES // 2 - 1)), lambda k: F.coalesce(
         F.get(F.filter("least", lambda x: _place(x) >= k), F.lit(0)), F.get("least", F.lit(0))))

@@ -47,13 +47,13 @@ def template_lines(documents: DataFrame, *, text: str = "text",
         F.col("content").rlike(r"\S")).select("identity", "line", "content", split.alias("words")).select(
         "identity", "line", F.when(F.col("content").rlike("[0-9]") & telling, masked).otherwise(
             F.col("words")).alias("words")).select(
-        "identity", "line", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"),
-        F.transform("words", lambda x: F.hash(x)).alias("words"))
+        "identity", "line", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"), "words")
     common = materialize_once(lines.groupBy("leaf", "identity").agg(F.lit(1)).groupBy("leaf").count().where(
         F.col("count") >= min_documents).select("leaf"))
     if common.count() <= SENT:
         common = F.broadcast(common)  # or all lines are shuffled to find the few that have company
-    met = materialize_once(lines.join(common, "leaf").withColumn("template", F.xxhash64("leaf", "words")))
+    met = materialize_once(lines.join(common, "leaf").withColumn(
+        "words", F.transform("words", lambda x: F.hash(x))).withColumn("template", F.xxhash64("leaf", "words")))
     copies = copied_texts(documents, text=text)
     forms = materialize_once(_recurring(met, copies, min_documents))
     rest = met.join(forms, "template", "left_anti").select("identity", "line", "leaf", "words").distinct()
