@@ -39,7 +39,7 @@ def copied_texts(documents: DataFrame, *, text: str = "text") -> DataFrame:
     """
     words = F.array_remove(F.split(F.col(text), r"\s+"), "")
     hashed = documents.select(text_identity(text).alias("identity"), F.sort_array(
-        F.transform(words, lambda x: F.hash(x))).alias("hashes")).where(F.size("hashes") > 0)
+        F.transform(words, lambda x: F.hash(x))).alias("hashes"))
     # In ascending order, a place begins where the leading bits change.
     least = hashed.select("identity", F.concat(F.slice("hashes", 1, 1), F.filter("hashes", lambda x, k: _place(
         x.bitwiseXOR(F.get("hashes", k - 1))) != 0)).alias("least"))
@@ -48,7 +48,7 @@ def copied_texts(documents: DataFrame, *, text: str = "text") -> DataFrame:
         F.get(F.filter("least", lambda x: _place(x) >= k), F.lit(0)), F.get("least", F.lit(0))))
     signed = materialize_once(least.select("identity", F.when(
         F.size("least") == VALUES, F.col("least")).otherwise(filled).alias("values")).groupBy("identity").agg(
-        F.first("values").alias("values")))
+        F.first("values").alias("values")).where(F.get("values", F.lit(0)).isNotNull()))  # texts with words
     bands = signed.select("identity", "values", F.explode(F.array(*(
         F.xxhash64(F.lit(k), *(F.col("values")[i] for i in band)) for k, band in enumerate(_BANDS)))).alias("band"))
     # Each band has a centre of its own, so a stranger in one band does not part a group.
