@@ -212,10 +212,11 @@ def check_orphan_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_tests_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sixteen data tests with their status (reported, not raised)."""
+    """The sixteen data tests with their status, written as a table (reported, not raised)."""
     staged = _staged_once(Sources(spark, source_dir))
     satisfaction = reviews.satisfaction_by_delay(_fact(spark, staged), staged.customers)
-    return checks.review_tests_report(staged, satisfaction)
+    folder = job_folder(spark, "review_tests_report", source_dir)
+    return overwrite_table(checks.review_tests_report(staged, satisfaction), f"{folder}/report")
 
 
 def customer_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
