@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUDGET = 1024  # tokens of a window; a single longer turn has a window of its own
+BUDGET = 1024  # tokens of a window
 HISTORY = 256  # tokens of earlier turns that a window repeats
 _TURN_TOKENS = 4  # tokens of a turn's own marks
 
@@ -49,7 +49,14 @@ def chat_windows(turns: DataFrame, *, conversation: str = "conv_id", turn: str =
     Returns the conversation's key, ``window`` (from 1), ``formatted``,
     ``repeated`` (how many turns at its beginning are repeated) and ``targets``
     (first character and the one after the last of every text that carries
-    loss).  Turns are ordered by ``turn``, then role and text.  A null role or
+    loss).
+
+    The system turn comes out of the budget first.  Of the rest a share of
+    ``history / budget`` goes to repeated turns, and fewer are repeated before a
+    long turn.  A window exceeds the budget only where the system turn and one
+    other turn are too long together; it then holds just these.
+
+    Turns are ordered by ``turn``, then role and text.  A null role or
     text is empty; rows without a key form a conversation; repeated rows are
     turns of their own.
     """
@@ -67,23 +74,27 @@ def chat_windows(turns: DataFrame, *, conversation: str = "conv_id", turn: str =
     placed = (numbered.withColumn("piece", piece)
               .withColumn("system", F.first(F.when(is_system, F.struct("piece", "tokens"))).over(by_n))
               .withColumn("before", F.sum("tokens").over(by_n) - F.col("tokens")))
-    # Turns that start in the same half of the budget fit in together; longer ones stand alone.
-    room = F.greatest(F.lit(budget - history) - F.coalesce("system.tokens", F.lit(0)), F.lit(budget // 4))
-    half = F.floor(room / 2)
+    # Turns that start in the same half of the room fit in together; longer ones stand alone.
+    left = F.greatest(F.lit(budget) - F.coalesce("system.tokens", F.lit(0)), F.lit(0))
+    room = left - F.floor(left * history / budget)
+    half = F.greatest(F.floor(room / 2), F.lit(1))
     long = F.col("tokens") > half
     part = F.floor(F.col("before") / half)
     opens = (F.lag(part).over(by_n) != part) | long | F.lag(long).over(by_n)
     windows = (placed.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int"))
                .withColumn("window", F.sum("opens").over(by_n))
-               .withColumn("earlier", F.when(F.col("opens") == 1, F.collect_list(F.when(~is_system, F.col("piece"))).over(
+               .withColumn("earlier", F.when(F.col("opens") == 1, F.collect_list(F.when(~is_system, F.struct("before", "piece"))).over(
                    Window.partitionBy("conversation").orderBy("before").rangeBetween(-history, -1)))))
     gathered = windows.groupBy("conversation", "window").agg(
         F.array_sort(F.collect_list("piece")).alias("own"),
-        F.max_by(F.struct("earlier", "system"), "opens").alias("context"))
+        F.max_by(F.struct("earlier", "system", "before", left.alias("left")), "opens").alias("context"),
+        F.sum(F.when(~is_system, F.col("tokens")).otherwise(0)).alias("tokens"))
     system = F.when((F.col("window") > 1) & F.col("context.system").isNotNull(),
                     F.array("context.system.piece"))
+    spare = F.least(F.floor(F.col("context.left") * history / budget), F.col("context.left") - F.col("tokens"))
+    earlier = F.filter("context.earlier", lambda x: x["before"] >= F.col("context.before") - spare)
     context = F.concat(F.coalesce(system, F.array().cast(gathered.schema["own"].dataType)),
-                       F.array_sort("context.earlier"))
+                       F.array_sort(F.transform(earlier, lambda x: x["piece"])))
     spans = F.array().cast("array<struct<first:int,end:int>>")
 
     def lay_out(state: Column, x: Column) -> Column:

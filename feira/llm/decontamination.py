@@ -3,8 +3,9 @@
 Of every ``window - gram + 1`` consecutive word grams the one with the least
 hash is kept, in documents and benchmark items alike.  Two texts that share
 ``window`` words therefore share a kept gram at the same place of the shared
-words.  Equal fingerprints are joined and extended word by word, so only
-whole windows count.
+words.  Around equal fingerprints every window is compared as a whole.  Each
+distinct window of the benchmark is stored once, with the items that hold it,
+so repetitive texts cost no more than others.
 """
 
 from __future__ import annotations
@@ -20,22 +21,49 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feira.llm.words import ALPHANUMERIC, Words, covered, roll, span_fits, split_words, with_columns
+from feira.session import materialize_once
 from feira.sources.tables import table_path
 
 # Benchmark text that is sent to every worker at a time.
 BLOCK_BYTES = 16 << 20
+# Blocks that documents pass in one stage; workers hold no more of them at once.
+STAGE_BLOCKS = 4
+
+_PAIRS = 1 << 22  # pairs of a text and an item that are listed at a time
+
+
+@dataclass
+class _Passages:
+    """Distinct passages of one length, by ascending hash, and the items that hold each."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def gather(cls, hashes: np.ndarray, items: np.ndarray) -> _Passages:
+        order = np.lexsort((items, hashes))
+        hashes, items = hashes[order], items[order]
+        new = np.ones(len(hashes), dtype=bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (items[1:] != items[:-1])
+        distinct, first = np.unique(hashes[new], return_index=True)
+        return cls(distinct, np.append(first, new.sum()), items[new])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are those of passages, and the number of the passage of each of these."""
+        at = np.searchsorted(self.hashes, hashes)
+        found = np.flatnonzero(at < len(self.hashes))
+        found = found[self.hashes[at[found]] == hashes[found]]
+        return found, at[found]
 
 
 @dataclass
 class _Index:
-    """Fingerprints of one block of benchmark items."""
+    """Fingerprints and passages of one block of benchmark items; ``passages`` has them by length."""
 
     ids: np.ndarray
-    words: np.ndarray
-    item_of: np.ndarray
     prints: np.ndarray
-    places: np.ndarray
-    short: dict[int, tuple[np.ndarray, np.ndarray]]
+    passages: dict[int, _Passages]
 
 
 def winnow(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,51 +88,47 @@ def winnow(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray
 def _index(rows: pa.Table, window: int, gram: int) -> _Index:
     texts = rows.column("text").combine_chunks()
     words = split_words(texts, ALPHANUMERIC, lower=True)
-    places, prints = winnow(words, window, gram)
-    order = np.argsort(prints, kind="stable")
-    short = {}
-    for n in np.unique(words.counts[(words.counts > 0) & (words.counts < window)]):
+    hashes, whole = words.ngrams(window)
+    passages = {window: _Passages.gather(hashes[whole], words.text_of[whole])}
+    for n in np.unique(words.counts[(words.counts > 0) & (words.counts < window)]).tolist():
         items = np.flatnonzero(words.counts == n)
-        hashes = roll(words.hashes, int(n))[words.first[items]]
-        by = np.argsort(hashes, kind="stable")
-        short[int(n)] = hashes[by], items[by]
-    return _Index(np.array(rows.column("id").to_pylist(), dtype=object), words.hashes,
-                  words.text_of, prints[order], places[order], short)
-
-
-def _pairs(wanted: np.ndarray, sorted_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of equal values, as places in ``wanted`` and in ``sorted_``."""
-    low = np.searchsorted(sorted_, wanted, side="left")
-    n = np.searchsorted(sorted_, wanted, side="right") - low
-    left = np.repeat(np.arange(len(wanted)), n)
-    return left, np.arange(len(left)) + np.repeat(low - (np.cumsum(n) - n), n)
+        passages[n] = _Passages.gather(roll(words.hashes, n)[words.first[items]], items)
+    return _Index(np.array(rows.column("id").to_pylist(), dtype=object),
+                  np.unique(winnow(words, window, gram)[1]), passages)
 
 
 def _hits(words: Words, index: _Index, window: int,
           gram: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-    """First words, length and items of the benchmark windows found."""
-    places, prints = winnow(words, window, gram)
-    left, right = _pairs(prints, index.prints)
-    here, there = places[left], index.places[right]
-    text_of = words.text_of
-    reach = window - gram
-    # Same word at the same distance from the shared gram, in the same two texts.
-    equal = np.empty((window + reach, len(here)), dtype=bool)
-    for k in range(-reach, window):
-        a, b = here + k, there + k
-        inside = (a >= 0) & (a < len(words.hashes)) & (b >= 0) & (b < len(index.words))
-        a, b = np.where(inside, a, here), np.where(inside, b, there)
-        equal[k + reach] = (inside & (text_of[a] == text_of[here])
-                            & (index.item_of[b] == index.item_of[there])
-                            & (words.hashes[a] == index.words[b]))
-    for k in range(reach + 1):
-        found = equal[k:k + window].all(axis=0)
-        yield here[found] + k - reach, window, index.item_of[there[found]]
-    for n, (hashes, items) in index.short.items():
-        grams, whole = words.ngrams(n)
+    """First words, length and numbers of the passages found."""
+    for n, passages in index.passages.items():
+        hashes, whole = words.ngrams(n)
+        if n == window:
+            places, prints = winnow(words, window, gram)
+            places = places[np.isin(prints, index.prints)]
+            near = np.zeros(len(whole), dtype=bool)
+            for k in range(window - gram + 1):
+                near[places[places >= k] - k] = True
+            whole = whole & near
         at = np.flatnonzero(whole)
-        left, right = _pairs(grams[at], hashes)
-        yield at[left], n, items[right]
+        found, numbers = passages.find(hashes[at])
+        yield at[found], n, numbers
+
+
+def _holders(texts: np.ndarray, numbers: np.ndarray, passages: _Passages) -> Iterator[tuple[int, int]]:
+    """Every text with every item that holds one of its passages, some of them more than once."""
+    texts, numbers = np.unique(np.stack([texts, numbers]), axis=1)
+    counts = passages.first[numbers + 1] - passages.first[numbers]
+    ends = np.cumsum(counts)
+    at = 0
+    while at < len(texts):
+        before = ends[at] - counts[at]
+        to = max(at + 1, int(np.searchsorted(ends, before + _PAIRS, side="right")))
+        n = counts[at:to]
+        places = np.arange(n.sum()) + np.repeat(passages.first[numbers[at:to]] - (np.cumsum(n) - n), n)
+        both = np.repeat(texts[at:to].astype(np.int64) << 32, n) | passages.items[places]
+        for x in np.unique(both).tolist():
+            yield x >> 32, x & 0xFFFFFFFF
+        at = to
 
 
 def mark_benchmark_words(documents: DataFrame, benchmark: DataFrame, *, text: str = "text",
@@ -118,8 +142,9 @@ def mark_benchmark_words(documents: DataFrame, benchmark: DataFrame, *, text: st
     last, for each unbroken stretch) and ``benchmark_items`` (ids, each once).
 
     The benchmark goes to the workers in blocks of at most about
-    ``block_bytes`` of text (one item at least); documents pass each block in
-    the same stage, so nothing is shuffled however large the benchmark is.
+    ``block_bytes`` of text (one item at least).  Documents pass a few blocks in
+    one stage and are stored before the next few, so workers hold a bounded part
+    of the benchmark and nothing is shuffled.
 
     A null or empty text has no words and no spans; items without words match
     nothing; a repeated item counts once and an item without an id covers
@@ -137,6 +162,8 @@ def mark_benchmark_words(documents: DataFrame, benchmark: DataFrame, *, text: st
               T.StructField("benchmark_spans", T.ArrayType(span)),
               T.StructField("benchmark_items", T.ArrayType(id_type))]
     for block in range(blocks):
+        if block and block % STAGE_BLOCKS == 0:
+            out = materialize_once(out)
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
         shared = documents.sparkSession.sparkContext.broadcast(
             _index(part.toArrow(), window, gram))
@@ -163,11 +190,11 @@ def _mark(batch: pa.RecordBatch, text: str, index: _Index, window: int, gram: in
             if ids:
                 items[i] = set(ids)
     text_of = words.text_of
-    for starts, length, found in _hits(words, index, window, gram):
+    for starts, length, numbers in _hits(words, index, window, gram):
         if len(starts):
             hit |= covered(starts, length, len(hit))
-            for i, item in np.unique(np.stack([text_of[starts], found]), axis=1).T:
-                items.setdefault(int(i), set()).add(index.ids[item])
+            for i, item in _holders(text_of[starts], numbers, index.passages[length]):
+                items.setdefault(i, set()).add(index.ids[item])
     # A stretch ends where the next word is not hit or belongs to another text.
     edge = np.zeros(len(hit) + 1, dtype=bool)
     edge[words.first] = True

@@ -4,6 +4,10 @@ Word counts come from all training documents.  The network tells the most
 frequent words apart and predicts when another word follows; which one it is
 has the probability of its count.  Counts of frequent words go to every
 worker, in a table of bounded size.  All other words are looked up by a join.
+
+The network learns from every training document.  The documents are dealt into
+a few turns.  In each turn every partition goes on from the same weights with
+its own documents, and Spark averages the weights that the partitions reach.
 """
 
 from __future__ import annotations
@@ -13,8 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feira.llm.recurrent import KNOWN, Network
 from feira.llm.words import SPACED, mix, slices, span_sums, split_words
@@ -22,7 +30,8 @@ from feira.session import materialize_once
 from feira.sources.tables import table_path
 
 FREQUENT = 1 << 18  # words, at most, whose counts go to every worker
-SAMPLE_DOCUMENTS = 2_000  # documents, about, that the network is fitted on
+TURNS = 4  # times that the weights of all partitions are averaged
+_PIECE = 4096  # weights that are averaged in one row
 _GATHERED = 24 << 20  # bytes of text whose documents run side by side
 
 _END = mix(np.array([0xE0D], dtype=np.uint64))[0]  # stands for the end of a text
@@ -97,11 +106,12 @@ class LanguageModel:
 
 
 def fit_language_model(documents: DataFrame, counts: DataFrame, *, key: str = "doc_id",
-                       sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
+                       turns: int = TURNS) -> LanguageModel:
     """A language model of the training documents, given the counts of all their words.
 
-    The network is fitted in one task on about ``sample`` documents, drawn by a
-    hash of their key; the counts cover all of them.
+    A hash of its key decides in which of the ``turns`` the network learns from
+    a document; it learns from each once.  Without documents the network stays
+    as it begins.
     """
     level = F.floor(F.log2("n") * 16).alias("level")
     levels = counts.groupBy(level).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).orderBy(
@@ -123,20 +133,42 @@ def fit_language_model(documents: DataFrame, counts: DataFrame, *, key: str = "d
     number[top] = np.arange(len(top))
     tokens = sum(x.tokens for x in levels)
     model = LanguageModel(words, n, number, total, tokens, total - len(top), tokens - int(n[top].sum()), Network())
-    end = int(model.numbers(np.array([_END]))[0])
+    model.network.start_from_counts(n[top], model.other_tokens)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    for turn in range(turns):
+        part = documents.where(F.pmod(F.xxhash64(key, F.lit(5)), F.lit(turns)) == turn)
+        # The steps grow smaller from turn to turn.
+        model.network = _learn(part.select("text"), shared, model.network.w, 0.01 / (turn + 1))
+    return model
+
 
+def _learn(documents: DataFrame, shared: Broadcast, weights: dict[str, np.ndarray], rate: float) -> Network:
+    """The mean of the networks that the partitions reach from ``weights``, by their numbers of tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [model.numbers(found) for _, found, _ in _gathered(batches)]
-        model.network.fit(texts, end)
-        yield pa.RecordBatch.from_pydict({
-            "name": list(model.network.w), "values": [x.tobytes() for x in model.network.w.values()]})
-
-    drawn = F.pmod(F.xxhash64(key, F.lit(5)), F.lit(1 << 30)) / (1 << 30) < sample / max(documents.count(), 1)
-    fitted = documents.where(drawn).select("text").repartition(1).mapInArrow(run, "name string, values binary")
-    model.network = Network(model.network.w | {
-        x.name: np.frombuffer(x["values"], dtype=np.float32).reshape(model.network.w[x.name].shape)
-        for x in fitted.collect()})
-    return model
+        model, total = shared.value, 0
+        network = Network({k: x.copy() for k, x in weights.items()})
+        end = int(model.numbers(np.array([_END]))[0])
+        for _, tokens, _ in _gathered(batches):
+            network.fit(model.numbers(tokens), end, rate)
+            total += len(tokens)
+        if total:
+            flat = np.concatenate([x.reshape(-1) for x in network.w.values()])
+            pieces = np.resize(flat, (-(-len(flat) // _PIECE), _PIECE)).astype(np.float64)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(range(len(pieces)), pa.int64()), pa.array([float(total)] * len(pieces)),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(pieces) + 1) * _PIECE, pa.int32()),
+                                         pa.array(pieces.reshape(-1)))], names=["piece", "tokens", "weights"])
+
+    reached = documents.mapInArrow(run, "piece long, tokens double, weights array<double>").groupBy("piece").agg(
+        Summarizer.mean(array_to_vector("weights"), F.col("tokens")).alias("mean"))
+    rows = reached.select("piece", vector_to_array("mean").alias("mean")).orderBy("piece").collect()
+    if not rows:
+        return Network(weights)
+    flat, at, mean = np.concatenate([x["mean"] for x in rows]).astype(np.float32), 0, {}
+    for k, x in weights.items():
+        mean[k] = flat[at:at + x.size].reshape(x.shape)
+        at += x.size
+    return Network(mean)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
@@ -144,10 +176,13 @@ def score_documents(documents: DataFrame, model: LanguageModel, counts: DataFram
 
     Replaces ``text`` by ``n_tokens`` (words and the end), ``n_known`` (tokens
     that occur in the training text), ``base_score`` and ``score``.  A null
-    text is empty: its only token is the end.
+    text is empty: its only token is the end.  Repeated rows are scored each.
+    Columns that bear the names of the added ones are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    others = [f for f in documents.schema.fields if f.name != "text"]
+    added = ("text", "n_tokens", "n_known", "base_score", "score")
+    own = F.struct(F.lit(True).alias("text"), *(x for x in documents.columns if x not in added)).alias("own")
+    rows_only = documents.select(own, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -166,10 +201,10 @@ def score_documents(documents: DataFrame, model: LanguageModel, counts: DataFram
                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens[rare].view(np.int64)))],
                 names=[*rows.schema.names, "n_tokens", "n_known", "logs", "other_logs", "n_other", "network", "rare"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
-    read = materialize_once(documents.select(*(f.name for f in others), "text").mapInArrow(
-        run, f"{kept}, n_tokens long, n_known long, logs double, other_logs double, n_other long, "
-             "network double, rare array<long>")).withColumn("_row", F.monotonically_increasing_id())
+    schema = T.StructType([rows_only.schema["own"], *T.StructType.fromDDL(
+        "n_tokens long, n_known long, logs double, other_logs double, n_other long, network double, "
+        "rare array<long>").fields])
+    read = materialize_once(rows_only.mapInArrow(run, schema)).withColumn("_row", F.monotonically_increasing_id())
     found = read.select("_row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("_row").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
 
@@ -178,7 +213,8 @@ def score_documents(documents: DataFrame, model: LanguageModel, counts: DataFram
 
     rare = F.coalesce("rare_logs", F.lit(0.0))
     return read.join(found, "_row", "left").select(
-        *(f.name for f in others), "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        *(F.col("own")[x].alias(x) for x in documents.columns if x not in added),
+        "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (F.col("logs") + rare - F.col("n_tokens") * given(model.all_tokens, model.all_words)).alias("base_score"),
         (F.col("network") + F.col("other_logs") + rare
          - F.col("n_other") * given(model.other_tokens, model.other_words)).alias("score"))

@@ -28,8 +28,9 @@ from feira.sources.tables import table_path
 
 # A pair of similarity 0.8 shares none of 45 bands once in a million times.
 BANDS, ROWS = 45, 6
-# Members of a family that are compared at a time; groups hold two blocks.
-BLOCK = 1500
+# Members of a family that are compared at a time, and about how many shingles
+# they have together; groups hold two blocks.
+BLOCK, BLOCK_SHINGLES = 1500, 2_000_000
 
 _SET_BITS = np.uint64(16)  # bits of a shingle's hash that make room for the text's number
 
@@ -187,7 +188,8 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
     tied = bands.groupBy("band").agg(F.min("first").alias("least"), F.max("first").alias("most"))
     ties = bands.join(tied.where("least < most"), "band").select(
         F.col("first").alias("a"), F.col("least").alias("b")).distinct()
-    families = materialize_once(connected_components(ties))
+    families = materialize_once(connected_components(ties).join(
+        classes.select(F.col("first").alias("node"), "n_shingles"), "node"))
     links = materialize_once(_compared(texts, families, shingle, percent))
     # Only families of several blocks can have links that lie in different groups.
     split = links.where("parts > 1")
@@ -205,7 +207,8 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
 
 def _compared(texts: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Exact links (``a``, ``b``) within families, and the number of blocks of the family (``parts``)."""
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
+    sizes = families.groupBy("component").agg(blocks.cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1),
                       lambda x: (x != F.col("own")) | (F.col("parts") == 1))
@@ -220,19 +223,33 @@ def _compared(texts: DataFrame, families: DataFrame, shingle: int, percent: int)
     return compared.join(placed.select(F.col("id").alias("a"), "parts").distinct(), "a")
 
 
-def drop_near_duplicates(documents: DataFrame, *, key: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "text",
+                         **options) -> DataFrame:
     """One document of each group of near-duplicates, the one with the least key.
 
-    Documents without a key stay.  Of rows that repeat a key one stays.
+    Documents without a key stay.  Of rows that repeat both key and text one
+    stays.  Different texts that share a key are documents of their own, which
+    come after all others of their group.
     """
-    groups = materialize_once(near_duplicates(documents, key=key, **options))
+    content = F.xxhash64(F.coalesce(text, F.lit("")))
+    shared = materialize_once(documents.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+        F.count("*").alias("_rows"), (F.min(content) != F.max(content)).alias("_differ")).where("_rows > 1"))
+    if shared.isEmpty():
+        return _least_of_groups(documents, key, text, options)
+    # Numbers of texts that share a key lie above all usual keys.
+    number = F.shiftrightunsigned(F.xxhash64(key, content), 2) + F.lit(1 << 62)
+    numbered = documents.join(shared, F.col(key) == F.col("_key"), "left").withColumn(
+        "_number", F.when(F.col("_differ"), number).otherwise(F.col(key).cast("long")))
+    kept = _least_of_groups(numbered, "_number", text, options)
+    single = F.col("_rows").isNull()
+    return kept.where(single).unionByName(kept.where(~single).dropDuplicates(["_number"])).select(
+        *documents.columns)
+
+
+def _least_of_groups(documents: DataFrame, key: str, text: str, options: dict) -> DataFrame:
+    groups = materialize_once(near_duplicates(documents, key=key, text=text, **options))
     dropped = groups.where(F.col(key) != F.col("component")).select(key).distinct()
-    kept = documents.join(dropped, key, "left_anti")
-    repeated = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(
-        kept.where(F.col(key).isNull()))
+    return documents.join(dropped, key, "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

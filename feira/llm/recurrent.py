@@ -10,8 +10,8 @@ from __future__ import annotations
 import numpy as np
 
 UNITS = 16
-CLASS = 32  # words of a class
-CLASSES = 32  # classes of frequent words
+CLASS = 64  # words of a class
+CLASSES = 64  # classes of frequent words
 KNOWN = CLASS * CLASSES  # words that the network tells apart; this number stands for any other word
 
 _BLOCK = 16384  # predictions whose probabilities are worked out at a time
@@ -26,6 +26,9 @@ class Network:
             ("inputs", (KNOWN + 1, 3 * UNITS), 0.1), ("gates", (UNITS, 2 * UNITS), 0.2),
             ("new", (UNITS, UNITS), 0.2), ("classes", (UNITS + 1, CLASSES + 1), 0.05),
             ("words", (CLASSES, UNITS + 1, CLASS), 0.05))}
+        self.means = {k: np.zeros_like(x) for k, x in self.w.items()}
+        self.spreads = {k: np.zeros_like(x) for k, x in self.w.items()}
+        self.updates = 0
 
     def step(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state after one word of each text, with the gates that led to it."""
@@ -79,34 +82,44 @@ class Network:
         shares[at, chosen] -= 1
         return logs, shares
 
-    def fit(self, texts: list[np.ndarray], first: int, rate: float = 0.01, lanes: int = 64,
-            window: int = 16, passes: int = 1) -> None:
-        """Truncated backpropagation through time over all texts.
+    def start_from_counts(self, counts: np.ndarray, others: int) -> None:
+        """Let the untrained network give each word the probability of its count.
 
-        Texts follow one another in ``lanes`` parallel lanes; the state is
+        ``counts`` has the frequent words in the order of their numbers, ``others`` counts all other words.
+        """
+        full = np.zeros(KNOWN)
+        full[:len(counts)] = counts
+        full = full.reshape(CLASSES, CLASS)
+        self.w["words"][:, -1] = np.log(full + 0.5)
+        self.w["classes"][-1] = np.log(np.append(full.sum(axis=1), others) + 0.5)
+
+    def fit(self, line: np.ndarray, first: int, rate: float = 0.01, lanes: int = 256, window: int = 16) -> None:
+        """Truncated backpropagation through time over all words of ``line``.
+
+        The words follow one another in up to ``lanes`` parallel lanes, fewer where
+        there is little text, so that it still gives enough steps.  The state is
         carried from window to window, gradients are not.  ``first`` is the
-        word that ends a text and so precedes the next one.
+        word that ends a text and so precedes the next one.  Further calls go on
+        with the running means of the gradients.
         """
-        line = np.concatenate([np.array([first]), *texts]) if texts else np.zeros(0, dtype=np.int64)
-        steps = (len(line) - 1) // lanes
-        if steps < 1:
+        if not len(line):
             return
-        given = line[:steps * lanes].reshape(lanes, steps)
-        wanted = line[1:steps * lanes + 1].reshape(lanes, steps)
-        mean = {k: np.zeros_like(x) for k, x in self.w.items()}
-        spread = {k: np.zeros_like(x) for k, x in self.w.items()}
-        n = 0
-        for _ in range(passes):
-            state = np.zeros((lanes, UNITS), dtype=np.float32)
-            for at in range(0, steps, window):
-                slopes = {k: np.zeros_like(x) for k, x in self.w.items()}
-                state = self._window(state, given[:, at:at + window], wanted[:, at:at + window], slopes)
-                n += 1
-                for k, slope in slopes.items():
-                    mean[k] += 0.1 * (slope - mean[k])
-                    spread[k] += 0.01 * (slope * slope - spread[k])
-                    self.w[k] -= (rate / (1 + n / 1000) * (mean[k] / (1 - 0.9**n))
-                                  / (np.sqrt(spread[k] / (1 - 0.99**n)) + 1e-6)).astype(np.float32)
+        lanes = min(lanes, 1 + len(line) // 2048)
+        steps = -(-len(line) // lanes)
+        # The last lane is filled up from the beginning.
+        given = np.resize(np.concatenate([[first], line[:-1]]), (lanes, steps))
+        wanted = np.resize(line, (lanes, steps))
+        state = np.zeros((lanes, UNITS), dtype=np.float32)
+        for at in range(0, steps, window):
+            slopes = {k: np.zeros_like(x) for k, x in self.w.items()}
+            state = self._window(state, given[:, at:at + window], wanted[:, at:at + window], slopes)
+            self.updates += 1
+            for k, slope in slopes.items():
+                mean, spread = self.means[k], self.spreads[k]
+                mean += 0.1 * (slope - mean)
+                spread += 0.01 * (slope * slope - spread)
+                self.w[k] -= (rate / (1 - 0.9**self.updates) * mean
+                              / (np.sqrt(spread / (1 - 0.99**self.updates)) + 1e-6)).astype(np.float32)
 
     def _window(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray,
                 slopes: dict[str, np.ndarray]) -> np.ndarray:
@@ -120,6 +133,7 @@ class Network:
         pull = self.log_likelihood(states.reshape(-1, UNITS), wanted.T.reshape(-1), slopes)[1]
         pull = pull.reshape(states.shape)
         later = np.zeros_like(state)
+        pulls = np.empty((given.shape[1], len(state), 3 * UNITS), dtype=np.float32)
         for t in reversed(range(given.shape[1])):
             later = later + pull[t]
             gates, old, new = kept[t]
@@ -129,8 +143,12 @@ class Network:
             d_old = d_new * reset
             slopes["gates"] += before[t].T @ d_gates
             slopes["new"] += before[t].T @ d_old
-            np.add.at(slopes["inputs"], given[:, t], np.concatenate([d_gates, d_new], axis=1))
+            pulls[t, :, :2 * UNITS], pulls[t, :, 2 * UNITS:] = d_gates, d_new
             later = later * keep + d_gates @ self.w["gates"].T + d_old @ self.w["new"].T
+        words = given.T.reshape(-1)
+        order = np.argsort(words, kind="stable")
+        own, begins = np.unique(words[order], return_index=True)
+        slopes["inputs"][own] = np.add.reduceat(pulls.reshape(-1, 3 * UNITS)[order], begins, axis=0)
         return state
 
     def score(self, words: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:

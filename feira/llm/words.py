@@ -20,6 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Texts are handled in slices of about this many bytes (one text at least).
 SLICE_BYTES = 4 << 20
+# and of at most this many texts, so that 16 bits can number them.
+SLICE_ROWS = 1 << 15
 # Words are hashed over stretches of about this many bytes.
 _STRETCH = 1 << 18
 
@@ -134,7 +136,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
         at = 0
         while at < batch.num_rows:
             to = int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1
-            to = min(max(to, at + 1), batch.num_rows)
+            to = min(max(to, at + 1), at + SLICE_ROWS, batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
 

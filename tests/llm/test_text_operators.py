@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +117,25 @@ def test_benchmark_words(spark, documents, empty):
     assert decontamination.drop_contaminated(empty, benchmark).count() == 0
 
 
+def test_benchmark_words_of_repetitive_texts(spark):
+    docs = spark.createDataFrame([(1, "same " * 100_000), (2, "a b " * 50_000), (3, "same " * 9)], "doc_id long, text string")
+    items = [(k, "same " * 2_000) for k in range(300)] + [(900, "b a " * 1_000), (901, "same " * 9)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {x.doc_id: x for x in decontamination.mark_benchmark_words(docs, benchmark).drop("text").collect()}
+    assert [tuple(x) for x in got[1].benchmark_spans] == [(0, 100_000)]
+    assert got[1].benchmark_items == [*range(300), 901]
+    assert got[2].benchmark_items == [900] and got[3].benchmark_items == [901]
+
+
+def test_different_texts_that_share_a_key_stay(spark):
+    texts = {k: " ".join(f"{k}w{i}" for i in range(40)) for k in "abc"}
+    rows = [(1, texts["a"]), (5, texts["b"]), (5, texts["c"]), (5, texts["c"]), (7, texts["b"] + " end"), (8, texts["a"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, texts["a"]), (5, texts["c"]), (7, texts["b"] + " end")]
+
+
 def test_toxicity_is_learnt_from_toxic_and_unlabelled_texts(spark, empty):
     draw = random.Random(2)
     plain = ["".join(draw.choices("abcdef", k=4)) for _ in range(300)]
@@ -157,6 +179,33 @@ def test_chat_windows_can_be_read_back(spark):
         assert [t for x in mine for t in x.targets] == [t for r, t in own if r == "assistant"]
 
 
+@pytest.mark.parametrize("system", [0, 40, 150, 190, 400])
+def test_chat_windows_keep_to_their_budget(spark, system):
+    draw = random.Random(system)
+    rows = [(1, 0, "system", "rule " * system)] if system else []
+    rows += [(1, k, ["user", "assistant"][k % 2], "word " * draw.choice([1, 5, 20, 60, 150])) for k in range(1, 60)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.chat_windows(turns, budget=200, history=50).orderBy("window").collect()
+    repeated = 0
+    for x in windows:
+        parts = x.formatted.split("<|end|>\n")[:-1]
+        sizes = [len(p.split("\n", 1)[1].split()) + 4 for p in parts]
+        assert not system or parts[0].startswith("<|start|>system")
+        assert sum(sizes) <= 200 or len(parts) <= 1 + (system > 0)
+        repeated += x.repeated - (system > 0 and x.window > 1)
+    assert repeated > 0 or system >= 190
+    assert sum(len(x.targets) for x in windows) == 30
+
+
+def test_chat_windows_of_repeated_turns_and_none(spark):
+    schema = "conv_id long, turn long, role string, text string"
+    turns = spark.createDataFrame([(1, 1, "assistant", "yes")] * 3 + [(1, 1, "assistant", "no")], schema)
+    digest = chat.window_digests(chat.chat_windows(turns)).first()
+    assert digest.n_turns == 4
+    assert digest.loss_sha256 == hashlib.sha256(b"noyesyesyes").hexdigest()
+    assert chat.window_digests(chat.chat_windows(turns.where("turn = 0"))).count() == 0
+
+
 def test_template_lines_are_dropped(spark, empty):
     draw = random.Random(5)
 
@@ -232,13 +281,38 @@ def test_mix_reaches_target_weights(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
-def test_likelihood_counts_every_token(documents):
-    texts = documents.select("doc_id", "text")
+def test_likelihood_of_every_text(spark, documents, empty):
+    training = [x for k, x in enumerate(made_up()) if k % 4]
+    texts = spark.createDataFrame(training, SCHEMA).select("doc_id", "text")
     counts = likelihood.count_words(texts)
     model = likelihood.fit_language_model(texts, counts)
-    assert model.all_tokens == sum(len(words_of(x[1])) + 1 for x in made_up())
-    for row in likelihood.score_documents(texts, model, counts).collect():
-        assert row.n_known == row.n_tokens and row.score < 0 and row.base_score < 0
+    seen = Counter(w for x in training for w in [*words_of((x[1] or "").lower()), None])
+    assert model.all_tokens == seen.total()
+    clashing = documents.withColumns({"score": F.lit("x"), "logs": F.lit(1), "n": F.lit(2), "n_tokens": F.lit(3)})
+    scored = likelihood.score_documents(clashing, model, counts)
+    assert scored.columns == ["doc_id", "source", "n_words", "logs", "n", "n_tokens", "n_known", "base_score", "score"]
+    want = []
+    for key, text, *_ in made_up():
+        own = [*words_of((text or "").lower()), None]
+        base = sum(math.log10((seen[w] + 0.5) / (seen.total() + 0.5 * (len(seen) + 1))) for w in own)
+        want.append((key or -1, len(own), sum(w in seen for w in own), round(base, 6)))
+    rows = scored.collect()
+    assert sorted((x.doc_id or -1, x.n_tokens, x.n_known, round(x.base_score, 6)) for x in rows) == sorted(want)
+    assert all(x.score < 0 for x in rows)
+    none = likelihood.count_words(empty)
+    assert likelihood.score_documents(empty, likelihood.fit_language_model(empty, none), none).count() == 0
+
+
+def test_network_learns_from_the_words_before(spark):
+    draw = random.Random(3)
+    rows = [(k, " ".join(draw.choice(["sun moon", "rain cloud", "leaf tree"]) for _ in range(200)), "s", None)
+            for k in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(2)
+    training = docs.where("doc_id % 5 != 0")
+    counts = likelihood.count_words(training)
+    model = likelihood.fit_language_model(training, counts)
+    held_out = likelihood.score_documents(docs.where("doc_id % 5 = 0"), model, counts)
+    assert held_out.where("score < 0.8 * base_score").count() == 0
 
 
 def test_main_text_of_odd_pages(spark):
