@@ -10,8 +10,8 @@ from __future__ import annotations
 import numpy as np
 
 UNITS = 16
-CLASS = 64  # words of a class
-CLASSES = 64  # classes of frequent words
+CLASS = 128  # words of a class
+CLASSES = 32  # classes of frequent words
 KNOWN = CLASS * CLASSES  # words that the network tells apart; this number stands for any other word
 
 _BLOCK = 16384  # predictions whose probabilities are worked out at a time
@@ -23,8 +23,8 @@ class Network:
     def __init__(self, weights: dict[str, np.ndarray] | None = None):
         draw = np.random.Generator(np.random.PCG64(11))
         self.w = weights or {k: (draw.normal(size=size) * scale).astype(np.float32) for k, size, scale in (
-            ("inputs", (KNOWN + 1, 3 * UNITS), 0.1), ("gates", (UNITS, 2 * UNITS), 0.2),
-            ("new", (UNITS, UNITS), 0.2), ("classes", (UNITS + 1, CLASSES + 1), 0.05),
+            ("inputs", (KNOWN + 1, 3 * UNITS), 0.1), ("state", (UNITS, 3 * UNITS), 0.2),
+            ("classes", (UNITS + 1, CLASSES + 1), 0.05),
             ("words", (CLASSES, UNITS + 1, CLASS), 0.05))}
         self.means = {k: np.zeros_like(x) for k, x in self.w.items()}
         self.spreads = {k: np.zeros_like(x) for k, x in self.w.items()}
@@ -33,11 +33,19 @@ class Network:
     def step(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state after one word of each text, with the gates that led to it."""
         x = self.w["inputs"][words]
-        gates = 1 / (1 + np.exp(-(x[:, :2 * UNITS] + state @ self.w["gates"])))
-        keep, reset = gates[:, :UNITS], gates[:, UNITS:]
-        old = state @ self.w["new"]
-        new = np.tanh(x[:, 2 * UNITS:] + reset * old)
-        return new + keep * (state - new), gates, old, new
+        held = state @ self.w["state"]
+        gates = x[:, :2 * UNITS] + held[:, :2 * UNITS]
+        np.tanh(gates, out=gates)  # a logistic function of twice the sum
+        gates += 1
+        gates *= 0.5
+        old = held[:, 2 * UNITS:]
+        new = gates[:, UNITS:] * old
+        new += x[:, 2 * UNITS:]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= gates[:, :UNITS]
+        after += new
+        return after, gates, old, new
 
     def log_likelihood(self, states: np.ndarray, words: np.ndarray,
                        slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -46,40 +54,46 @@ class Network:
         With ``slopes`` the gradient of the mean negative logarithm is added to
         it, and the gradient of the states is returned as well.
         """
-        ones = np.ones((len(states), 1), dtype=np.float32)
-        states = np.concatenate([states, ones], axis=1)
-        kinds = words // CLASS
-        out, back = self._choice(states, self.w["classes"], kinds, slopes is not None)
+        kinds = (words // CLASS).astype(np.int16)
+        order = np.argsort(kinds, kind="stable")  # words of a class lie side by side
+        ends = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
+        states = np.concatenate([states, np.ones((len(states), 1), dtype=np.float32)], axis=1)[order]
+        places = words[order] % CLASS
+        logs, back = self._choice(states, self.w["classes"], kinds[order], slopes is not None)
         pull = None
         if slopes is not None:
-            slopes["classes"] += states.T @ back / len(words)
-            pull = back @ self.w["classes"].T
-        order = np.argsort(kinds, kind="stable")
-        ends = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
-        for k in range(CLASSES):
-            rows = order[ends[k]:ends[k + 1]]
-            if len(rows):
-                part, back = self._choice(states[rows], self.w["words"][k], words[rows] % CLASS,
-                                          slopes is not None)
-                out[rows] += part
-                if slopes is not None:
-                    slopes["words"][k] += states[rows].T @ back / len(words)
-                    pull[rows] += back @ self.w["words"][k].T
-        return out, None if pull is None else pull[:, :-1] / len(words)
+            slopes["classes"] += states.T @ back.T / len(words)
+            pull = back.T @ self.w["classes"].T
+        for k in np.flatnonzero(np.diff(ends)):
+            rows = slice(ends[k], ends[k + 1])
+            part, back = self._choice(states[rows], self.w["words"][k], places[rows], slopes is not None)
+            logs[rows] += part
+            if slopes is not None:
+                slopes["words"][k] += states[rows].T @ back.T / len(words)
+                pull[rows] += back.T @ self.w["words"][k].T
+        out = np.empty_like(logs)
+        out[order] = logs
+        if slopes is None:
+            return out, None
+        pulls = np.empty((len(words), UNITS), dtype=np.float32)
+        pulls[order] = pull[:, :-1] / len(words)
+        return out, pulls
 
     @staticmethod
     def _choice(states: np.ndarray, weights: np.ndarray, chosen: np.ndarray,
                 backwards: bool) -> tuple[np.ndarray, np.ndarray | None]:
-        scores = states @ weights
-        scores -= scores.max(axis=1, keepdims=True)
-        shares = np.exp(scores)
-        total = shares.sum(axis=1, keepdims=True)
+        """Logarithm of each chosen option's probability, and the gradient of all scores (a column per state)."""
+        scores = weights.T @ states.T
+        scores -= scores.max(axis=0)
         at = np.arange(len(chosen))
-        logs = scores[at, chosen] - np.log(total[:, 0])
+        logs = scores[chosen, at]
+        shares = np.exp(scores, out=scores)
+        total = shares.sum(axis=0)
+        logs -= np.log(total)
         if not backwards:
             return logs, None
         shares /= total
-        shares[at, chosen] -= 1
+        shares[chosen, at] -= 1
         return logs, shares
 
     def start_from_counts(self, counts: np.ndarray, others: int) -> None:
@@ -93,7 +107,7 @@ class Network:
         self.w["words"][:, -1] = np.log(full + 0.5)
         self.w["classes"][-1] = np.log(np.append(full.sum(axis=1), others) + 0.5)
 
-    def fit(self, line: np.ndarray, first: int, rate: float = 0.01, lanes: int = 256, window: int = 16) -> None:
+    def fit(self, line: np.ndarray, first: int, rate: float = 0.01, lanes: int = 256, window: int = 32) -> None:
         """Truncated backpropagation through time over all words of ``line``.
 
         The words follow one another in up to ``lanes`` parallel lanes, fewer where
@@ -116,10 +130,17 @@ class Network:
             self.updates += 1
             for k, slope in slopes.items():
                 mean, spread = self.means[k], self.spreads[k]
-                mean += 0.1 * (slope - mean)
-                spread += 0.01 * (slope * slope - spread)
-                self.w[k] -= (rate / (1 - 0.9**self.updates) * mean
-                              / (np.sqrt(spread / (1 - 0.99**self.updates)) + 1e-6)).astype(np.float32)
+                mean *= 0.9
+                mean += 0.1 * slope
+                slope *= slope
+                slope *= 0.01
+                spread *= 0.99
+                spread += slope
+                move = np.sqrt(spread, out=slope)
+                move += 1e-6
+                np.divide(mean, move, out=move)
+                move *= rate * (1 - 0.99**self.updates)**0.5 / (1 - 0.9**self.updates)
+                self.w[k] -= move
 
     def _window(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray,
                 slopes: dict[str, np.ndarray]) -> np.ndarray:
@@ -133,18 +154,21 @@ class Network:
         pull = self.log_likelihood(states.reshape(-1, UNITS), wanted.T.reshape(-1), slopes)[1]
         pull = pull.reshape(states.shape)
         later = np.zeros_like(state)
-        pulls = np.empty((given.shape[1], len(state), 3 * UNITS), dtype=np.float32)
+        pulls = np.empty((given.shape[1], len(state), 3 * UNITS), dtype=np.float32)  # of the words' inputs
+        held = np.empty_like(pulls)  # of what the state adds to them
         for t in reversed(range(given.shape[1])):
-            later = later + pull[t]
+            later += pull[t]
             gates, old, new = kept[t]
             keep, reset = gates[:, :UNITS], gates[:, UNITS:]
             d_new = later * (1 - keep) * (1 - new * new)
-            d_gates = np.concatenate([later * (before[t] - new), d_new * old], axis=1) * gates * (1 - gates)
-            d_old = d_new * reset
-            slopes["gates"] += before[t].T @ d_gates
-            slopes["new"] += before[t].T @ d_old
-            pulls[t, :, :2 * UNITS], pulls[t, :, 2 * UNITS:] = d_gates, d_new
-            later = later * keep + d_gates @ self.w["gates"].T + d_old @ self.w["new"].T
+            np.multiply(later, before[t] - new, out=pulls[t, :, :UNITS])
+            np.multiply(d_new, old, out=pulls[t, :, UNITS:2 * UNITS])
+            pulls[t, :, :2 * UNITS] *= 2 * gates * (1 - gates)
+            pulls[t, :, 2 * UNITS:] = d_new
+            held[t, :, :2 * UNITS] = pulls[t, :, :2 * UNITS]
+            np.multiply(d_new, reset, out=held[t, :, 2 * UNITS:])
+            later = later * keep + held[t] @ self.w["state"].T
+        slopes["state"] += np.concatenate(before).T @ held.reshape(-1, 3 * UNITS)
         words = given.T.reshape(-1)
         order = np.argsort(words, kind="stable")
         own, begins = np.unique(words[order], return_index=True)
