@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-import os
 
 import pytest
-from conftest import data_root
 from pyspark.sql import functions as F
 
 from feira.plans import dimensions, predictions, reviews, sales, staging
@@ -15,8 +13,8 @@ from feira.sources.tables import Sources
 
 
 @pytest.fixture(scope="module")
-def source(spark):
-    return Sources(spark, os.path.join(data_root(), "sf0.01"))
+def source(spark, sf001):
+    return Sources(spark, sf001)
 
 
 @pytest.fixture(scope="module")
